@@ -68,3 +68,13 @@ def is_integer_text(c: str | Column) -> Column:
 
 def is_decimal_text(c: str | Column) -> Column:
     return col_of(c).rlike(DECIMAL_TEXT)
+
+
+def integer_part(c: str | Column) -> Column:
+    """The integer part of decimal text, truncated toward zero, as a long.
+
+    Taken from the digits before the point, so no rounding of the fraction
+    can carry into it ('12.9999999' gives 12, '-0.5' gives 0).
+    """
+    head = F.regexp_extract(col_of(c), r"^([+-]?[0-9]*)", 1)
+    return F.when(head.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(head.try_cast("long"))
