@@ -144,7 +144,7 @@ def upsert_hourly_metrics(spark: SparkSession, tables_dir: str, load_time: str =
     """
     store = metric_store.MetricStore(spark, new_job_folder(spark, "hourly-upsert"))
     stored = spark.read.parquet(table_path(tables_dir, "hourly_metrics_store"))
-    store.overwrite(metric_store.HOURLY, stored)
+    store.overwrite(metric_store.HOURLY, stored, reads_table=False)
     fresh = traffic.hourly_sensor_metrics(cells(spark, tables_dir))
     store.upsert_hourly(fresh, load_time)
     return store.read(metric_store.HOURLY).select(*traffic.HOURLY_COLUMNS, "created_at")
@@ -154,7 +154,8 @@ def metric_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existence and rows of the three tables of a store holding only the
     stored hourly table."""
     store = metric_store.MetricStore(spark, new_job_folder(spark, "metric-store"))
-    store.overwrite(metric_store.HOURLY, spark.read.parquet(table_path(tables_dir, "hourly_metrics_store")))
+    store.overwrite(metric_store.HOURLY, spark.read.parquet(table_path(tables_dir, "hourly_metrics_store")),
+                    reads_table=False)
     return store.table_counts()
 
 

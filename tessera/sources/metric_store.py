@@ -50,7 +50,8 @@ SCHEMAS = {
 PARTITIONED = {HOURLY: "date", DAILY: "date", AVAILABILITY: "date"}
 
 
-def _load_time(load_time) -> Column:
+def load_time_column(load_time) -> Column:
+    """The given load time, or the current time, as a zone-less timestamp."""
     return F.current_timestamp().cast("timestamp_ntz") if load_time is None else ntz_literal(load_time)
 
 
@@ -84,7 +85,7 @@ def merge_hourly(stored: DataFrame, new: DataFrame, load_time: str | _dt.datetim
     joined = s.join(n, HOURLY_KEY, "full_outer")
     fresh = F.col("_in_new").isNotNull()
     out = [F.when(fresh, F.col(f"_n_{c}")).otherwise(F.col(f"_s_{c}")).alias(c) for c in HOURLY_VALUES + extra]
-    created = F.when(F.col("_in_store").isNotNull(), F.col("_s_created_at")).otherwise(_load_time(load_time))
+    created = F.when(F.col("_in_store").isNotNull(), F.col("_s_created_at")).otherwise(load_time_column(load_time))
     return joined.select(*HOURLY_KEY, *out, created.alias("created_at"))
 
 
@@ -119,9 +120,14 @@ class MetricStore:
             empty = self.spark.createDataFrame([], SCHEMAS[name])
             self._writer(empty, name).mode("overwrite").parquet(self.path(name))
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace a whole table with ``rows``."""
-        self._writer(self._materialise(rows, name), name).mode("overwrite").parquet(self.path(name))
+    def overwrite(self, name: str, rows: DataFrame, reads_table: bool = True) -> None:
+        """Replace a whole table with ``rows``.
+
+        Pass ``reads_table=False`` when ``rows`` does not read this table, to
+        skip materialising them first.
+        """
+        staged = self._materialise(rows, name) if reads_table else rows
+        self._writer(staged, name).mode("overwrite").parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._writer(rows, name).mode("append").parquet(self.path(name))
@@ -156,7 +162,7 @@ class MetricStore:
         ``rows`` must hold every row of each date it touches, which holds
         because each touched date is recomputed whole from the hourly table.
         """
-        created = _load_time(load_time)
+        created = load_time_column(load_time)
         if self.exists(name):
             prior = self.read(name).select("date", *([] if name == DAILY else ["atd_device_id"]),
                                             F.col("created_at").alias("_prior"))

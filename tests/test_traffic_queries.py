@@ -65,3 +65,36 @@ def test_messages_carry_the_metrics(spark, sf_small):
         a = avail[(m.date, m.atd_device_id)]
         assert v["gaps_detected"] == a.gaps and v["status"] == a.status
         assert v["availability_percentage"] == float(a.availability_percentage)
+
+
+CAMERA_CASES = [
+    ("clean_camera_counts", "CLEAN_CAMERA_COUNTS_SQL"),
+    ("profile_camera_counts", "PROFILE_CAMERA_COUNTS_SQL"),
+    ("first_camera_counts", "FIRST_CAMERA_COUNTS_SQL"),
+    ("traffic_batch_job", "TRAFFIC_BATCH_JOB_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,sql_name", CAMERA_CASES, ids=[c[0] for c in CAMERA_CASES])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_camera_matches_sql(spark, request, folder, name, sql_name):
+    from tessera.plans import camera_queries as cq
+
+    tables = request.getfixturevalue(folder)
+    assert_same(getattr(cq, name)(spark, tables), duck(tables), getattr(cq, sql_name))
+
+
+def test_producer_messages_decode_back(spark, sf_small):
+    from tessera.plans import camera_queries as cq
+
+    clean = {r.line_no: r for r in cq.first_camera_counts(spark, sf_small).collect()}
+    published = cq.traffic_producer_job(spark, sf_small).collect()
+    assert len(published) == len(clean)
+    for m in published:
+        v = json.loads(m.value)
+        c = clean[m.line_no]
+        assert m.key == (str(c.atd_device_id) if c.atd_device_id != 0 else None)
+        assert v["ATD Device ID"] == c.atd_device_id and v["Year"] == c.year
+        assert v["Heavy Vehicle"] is c.heavy_vehicle
+        assert v["Read Date"] == c.read_date.strftime("%Y-%m-%dT%H:%M:%S")
+        assert v["Intersection Name"] == c.intersection_name and v["Volume"] == c.volume
