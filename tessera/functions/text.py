@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # Java's \s is exactly the ASCII white space set: space, tab, LF, VT, FF, CR.
 ASCII_SPACE_RUN = r"\s+"
-_EDGE_SPACE = r"^\s+|\s+$"
 
 # Whole-field texts that spreadsheet and pandas exports use for a missing
 # value; a field equal to one of them is read as null.
@@ -32,9 +31,13 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same six characters as one trim set.
+_ASCII_SPACE_CHARS = " \t\n\x0b\x0c\r"
+
+
 def strip_ascii(c: str | Column) -> Column:
     """Remove leading and trailing ASCII white space (tabs and CR too)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(_ASCII_SPACE_CHARS))
 
 
 def null_if_missing(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions.text import MISSING_VALUE_TOKENS
 from tessera.plans import traffic_batch
-from tessera.plans.workspace import new_job_folder, table_path
+from tessera.plans.workspace import new_job_folder, read_table
 from tessera.sources import camera_export as cam
 from tessera.sources.topic_sink import FileTopicSink
 
@@ -20,7 +20,7 @@ CLEAN_TIME = "2025-03-03 00:00:00"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "camera_counts"))
+    return read_table(spark, tables_dir, "camera_counts")
 
 
 def clean_camera_counts(spark: SparkSession, tables_dir: str, now: str = CLEAN_TIME) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import graph
-from tessera.plans.workspace import new_job_folder, table_path
+from tessera.plans.workspace import new_job_folder, read_table
 from tessera.sources.graph_store import GraphStore, as_vertices
 
 START_ID = 1
@@ -21,8 +21,8 @@ SAMPLE_SIZE = 50
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (as_vertices(spark.read.parquet(table_path(tables_dir, "social_users"))),
-            spark.read.parquet(table_path(tables_dir, "social_edges")))
+    return (as_vertices(read_table(spark, tables_dir, "social_users")),
+            read_table(spark, tables_dir, "social_edges"))
 
 
 def load_social_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

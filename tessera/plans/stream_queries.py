@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import messages as msg
+from tessera.plans import traffic_queries as _tq
 from tessera.plans.workspace import new_job_folder
 from tessera.sources.topic_sink import FileTopicSink
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
@@ -62,3 +63,18 @@ def periodic_metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("batch_id", "topic", "partition", "value").orderBy("batch_id", "topic")
 
 
+
+
+# --- the same results in SQL ------------------------------------------------
+# The stream's final tables equal the batch results over all messages.
+
+STREAM_HOURLY_METRICS_SQL = _tq.HOURLY_SENSOR_METRICS_SQL
+STREAM_DAILY_PEAK_SQL = _tq.DAILY_PEAK_METRICS_SQL
+STREAM_AVAILABILITY_SQL = _tq.AVAILABILITY_ELAPSED_SQL
+TRAFFIC_STREAM_JOB_SQL = _tq.HOURLY_SENSOR_METRICS_SQL
+STREAM_PROGRESS_STATS_SQL = f"""WITH {_tq.DECODED_CTE}
+SELECT count(*) AS records_seen, count(*) FILTER (WHERE reason IS NULL) AS valid_records,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_records,
+  (SELECT count(*) FROM cells) AS hourly_cells,
+  (SELECT count(DISTINCT atd_device_id) FROM cells) AS sensors
+FROM decoded"""

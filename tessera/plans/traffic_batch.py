@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_decimal
+from tessera.functions.plan import evaluate_once
 from tessera.functions.text import DECIMAL_TEXT, INTEGER_TEXT, integer_part
 from tessera.functions.timefmt import calendar_date
 from tessera.operators import conform, traffic
@@ -44,13 +45,13 @@ def export_readings(clean: DataFrame, order_col: str = "line_no") -> DataFrame:
               .when(volume.isNull(), F.lit("bad_volume")))
     arrival: Column = F.struct(F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("partition"),
                                F.col(order_col).cast("long").alias("offset"))
-    return clean.select(
+    return evaluate_once(clean.select(
         "*", reason.alias("reason"), date.alias("_date"), hour.cast("int").alias("_hour"), volume.alias("_volume"),
         arrival.alias("arrival"),
     ).select(
         F.col(order_col).alias("line_no"), "reason", F.col("_date").alias("date"), F.col("_hour").alias("hour"),
         "atd_device_id", "intersection_name", F.col("_volume").alias("volume"), "arrival",
-    )
+    ))
 
 
 @dataclass

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import conform, dashboards, messages, traffic
-from tessera.plans.workspace import new_job_folder, table_path
+from tessera.plans.workspace import new_job_folder, read_table
 from tessera.sources import metric_store, reading_messages as rm
 
 PEAK_LOOKUP_DAY = _dt.date(2025, 2, 14)
@@ -25,7 +25,7 @@ DASHBOARD_TO = "2025-02-05 23:00:00"
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rm.decode_messages(spark.read.parquet(table_path(tables_dir, "reading_messages")))
+    return rm.decode_messages(read_table(spark, tables_dir, "reading_messages"))
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def dashboard_peak_vs_average(spark: SparkSession, tables_dir: str, days: int =
 def dashboard_hourly_volume(spark: SparkSession, tables_dir: str, t_from: str = DASHBOARD_FROM,
                             t_to: str = DASHBOARD_TO) -> DataFrame:
     """Stored hourly volume per sensor in a time range (both ends inclusive)."""
-    stored = spark.read.parquet(table_path(tables_dir, "hourly_metrics_store"))
+    stored = read_table(spark, tables_dir, "hourly_metrics_store")
     return dashboards.hourly_volume_series(stored, t_from, t_to)
 
 
@@ -143,7 +143,7 @@ def upsert_hourly_metrics(spark: SparkSession, tables_dir: str, load_time: str =
     merged table as read back from the store.
     """
     store = metric_store.MetricStore(spark, new_job_folder(spark, "hourly-upsert"))
-    stored = spark.read.parquet(table_path(tables_dir, "hourly_metrics_store"))
+    stored = read_table(spark, tables_dir, "hourly_metrics_store")
     store.overwrite(metric_store.HOURLY, stored, reads_table=False)
     fresh = traffic.hourly_sensor_metrics(cells(spark, tables_dir))
     store.upsert_hourly(fresh, load_time)
@@ -154,7 +154,7 @@ def metric_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existence and rows of the three tables of a store holding only the
     stored hourly table."""
     store = metric_store.MetricStore(spark, new_job_folder(spark, "metric-store"))
-    store.overwrite(metric_store.HOURLY, spark.read.parquet(table_path(tables_dir, "hourly_metrics_store")),
+    store.overwrite(metric_store.HOURLY, read_table(spark, tables_dir, "hourly_metrics_store"),
                     reads_table=False)
     return store.table_counts()
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.functions.plan import spread_small_input
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +35,13 @@ def new_job_folder(spark: SparkSession, name: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` of a folder of Parquet tables (only ``columns``
+    if given), spread over the cluster's cores when its files are too few
+    to be."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if columns:
+        df = df.select(*columns)
+    return spread_small_input(df)

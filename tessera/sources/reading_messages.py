@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.plan import evaluate_once
 from tessera.functions.text import integer_part
 from tessera.functions.timefmt import calendar_date
 
@@ -47,61 +48,73 @@ def _as(field: Column, type_: str) -> Column:
     return F.try_variant_get(field, "$", type_)
 
 
+_FIELDS = {"dev": "ATD Device ID", "vol": "Volume", "year": "Year", "month": "Month", "day": "Day",
+           "hour": "Hour", "name": "Intersection Name"}
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the decoded reading and a ``reason`` (null for valid messages).
 
     Added columns: ``reason``, ``date``, ``hour``, ``atd_device_id``,
     ``intersection_name``, ``volume`` and the orderable ``arrival`` struct.
+    The work is staged in projections (parse, pick fields, type them,
+    validate) so each JSON field is extracted and typed once per message.
     """
-    text = F.regexp_replace(F.col("value"), _NON_NUMERIC, "$1null$3")
-    df = messages.withColumn("_v", F.try_parse_json(text))
-    is_object = F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{")
-
-    dev, vol = _field("ATD Device ID"), _field("Volume")
-    year_f, month_f, day_f, hour_f = _field("Year"), _field("Month"), _field("Day"), _field("Hour")
-    name_f = _field("Intersection Name")
-
-    dev_kind = _kind(dev)
-    device = (F.when(dev_kind == "BIGINT", _as(dev, "bigint"))
-              .when((dev_kind == "STRING") & _as(dev, "string").rlike(_INT_TEXT),
-                    F.trim(_as(dev, "string")).try_cast("bigint")))
-
-    vol_kind = _kind(vol)
-    volume = (F.when(vol.isNull(), F.lit(DEFAULT_VOLUME).cast("bigint"))
-              .when(vol_kind == "BIGINT", _as(vol, "bigint"))
-              .when(vol_kind.startswith("DECIMAL"), integer_part(_as(vol, "string")))
-              .when(vol_kind.isin("DOUBLE", "FLOAT"), _as(vol, "double").try_cast("bigint"))
-              .when((vol_kind == "STRING") & _as(vol, "string").rlike(_INT_TEXT),
-                    F.trim(_as(vol, "string")).try_cast("bigint")))
-
-    def part(field: Column, default: int) -> Column:
-        return F.when(field.isNull(), F.lit(default).cast("bigint")).when(_kind(field) == "BIGINT", _as(field, "bigint"))
-
-    year, month, day, hour = (part(year_f, DEFAULT_YEAR), part(month_f, DEFAULT_MONTH),
-                              part(day_f, DEFAULT_DAY), part(hour_f, DEFAULT_HOUR))
-    date = F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), calendar_date(year, month, day))
-    name = F.when(name_f.isNull(), F.lit(DEFAULT_NAME)).otherwise(_as(name_f, "string"))
-
-    df = df.withColumns({
-        "_device": device, "_volume": volume, "_date": date, "_hour": hour, "_name": name, "_obj": is_object,
-    })
+    c = F.col
+    text = F.regexp_replace(c("value"), _NON_NUMERIC, "$1null$3")
+    parsed = messages.withColumn("_v", F.try_parse_json(text)) \
+        .withColumn("_obj", c("_v").isNotNull() & c("value").rlike(r"^\s*\{"))
+    fields = parsed.select("*", *[_field(key).alias(f"_f_{k}") for k, key in _FIELDS.items()]).drop("_v")
+    kinds = fields.select("*", *[_kind(c(f"_f_{k}")).alias(f"_k_{k}") for k in _FIELDS])
+
+    def f(k: str) -> Column:
+        return c(f"_f_{k}")
+
+    def k(name: str) -> Column:
+        return c(f"_k_{name}")
+
+    def text_of(name: str) -> Column:
+        return _as(f(name), "string")
+
+    device = (F.when(k("dev") == "BIGINT", _as(f("dev"), "bigint"))
+              .when((k("dev") == "STRING") & text_of("dev").rlike(_INT_TEXT),
+                    F.trim(text_of("dev")).try_cast("bigint")))
+    volume = (F.when(f("vol").isNull(), F.lit(DEFAULT_VOLUME).cast("bigint"))
+              .when(k("vol") == "BIGINT", _as(f("vol"), "bigint"))
+              .when(k("vol").startswith("DECIMAL"), integer_part(text_of("vol")))
+              .when(k("vol").isin("DOUBLE", "FLOAT"), _as(f("vol"), "double").try_cast("bigint"))
+              .when((k("vol") == "STRING") & text_of("vol").rlike(_INT_TEXT),
+                    F.trim(text_of("vol")).try_cast("bigint")))
+
+    def part(name: str, default: int) -> Column:
+        return (F.when(f(name).isNull(), F.lit(default).cast("bigint"))
+                .when(k(name) == "BIGINT", _as(f(name), "bigint")))
+
+    name = F.when(f("name").isNull(), F.lit(DEFAULT_NAME)).otherwise(text_of("name"))
+    typed = kinds.select(
+        *messages.columns, "_obj", device.alias("_device"), volume.alias("_volume"),
+        part("year", DEFAULT_YEAR).alias("_y"), part("month", DEFAULT_MONTH).alias("_m"),
+        part("day", DEFAULT_DAY).alias("_d"), part("hour", DEFAULT_HOUR).alias("_hour"), name.alias("_name"),
+    )
+    dated = typed.withColumn("_date", F.when(c("_y").isNotNull() & c("_m").isNotNull() & c("_d").isNotNull(),
+                                             calendar_date(c("_y"), c("_m"), c("_d"))))
     reason = (
-        F.when(~F.col("_obj"), F.lit("invalid_json"))
-        .when(F.col("_device").isNull(), F.lit("missing_device"))
-        .when(F.col("_volume").isNull(), F.lit("bad_volume"))
-        .when(F.col("_date").isNull(), F.lit("bad_date"))
-        .when(F.col("_hour").isNull() | ~F.col("_hour").between(0, 23), F.lit("bad_hour"))
+        F.when(~c("_obj"), F.lit("invalid_json"))
+        .when(c("_device").isNull(), F.lit("missing_device"))
+        .when(c("_volume").isNull(), F.lit("bad_volume"))
+        .when(c("_date").isNull(), F.lit("bad_date"))
+        .when(c("_hour").isNull() | ~c("_hour").between(0, 23), F.lit("bad_hour"))
     )
-    return df.select(
+    return evaluate_once(dated.select(
         *messages.columns,
         reason.alias("reason"),
-        F.col("_date").alias("date"),
-        F.col("_hour").cast("int").alias("hour"),
-        F.col("_device").alias("atd_device_id"),
-        F.col("_name").alias("intersection_name"),
-        F.col("_volume").alias("volume"),
+        c("_date").alias("date"),
+        c("_hour").cast("int").alias("hour"),
+        c("_device").alias("atd_device_id"),
+        c("_name").alias("intersection_name"),
+        c("_volume").alias("volume"),
         F.struct("timestamp", "partition", "offset").alias("arrival"),
-    )
+    ))
 
 
 def valid_readings(decoded: DataFrame) -> DataFrame:
