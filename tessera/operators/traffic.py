@@ -49,14 +49,41 @@ def hourly_sensor_metrics(cells: DataFrame) -> DataFrame:
     ).select(*HOURLY_COLUMNS)
 
 
-def running_hourly_average(readings: DataFrame) -> DataFrame:
-    """Each reading with its cell's running total, count and average."""
-    w = Window.partitionBy(*CELL_KEY).orderBy("arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return readings.select(
-        "partition", "offset", *CELL_KEY,
-        F.sum("volume").over(w).alias("running_total"),
-        F.count(F.lit(1)).over(w).alias("running_count"),
-    ).withColumn("running_average", F.col("running_total") / F.col("running_count"))
+def running_hourly_average(readings: DataFrame, chunk_seconds: int = 1) -> DataFrame:
+    """Each reading with its cell's running total, count and average.
+
+    A cell is split into contiguous arrival chunks of ``chunk_seconds`` (by
+    the arrival timestamp, the first component of the arrival order). The
+    running sums are taken inside each chunk, then every row adds the exact
+    totals of the cell's earlier chunks. A hot cell is thereby spread over
+    many tasks, while the result equals one running window over the whole
+    cell. Only the readings are shuffled, once, by (cell, chunk); the chunk
+    totals derive from that same partitioning.
+    """
+    chunk = F.coalesce(F.floor(F.unix_micros(F.col("arrival.timestamp")) / F.lit(chunk_seconds * 1_000_000)),
+                       F.lit(0)).cast("long")
+    keyed = readings.withColumn("_chunk", chunk)
+    inside = (Window.partitionBy(*CELL_KEY, "_chunk").orderBy("arrival")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = keyed.select(
+        "partition", "offset", *CELL_KEY, "_chunk",
+        F.sum("volume").over(inside).alias("_t"), F.count(F.lit(1)).over(inside).alias("_n"),
+    )
+    chunk_totals = local.groupBy(*CELL_KEY, "_chunk").agg(
+        F.max_by("_t", "_n").alias("_ct"), F.max("_n").alias("_cn"))
+    earlier = Window.partitionBy(*CELL_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_totals.select(
+        *CELL_KEY, "_chunk",
+        F.coalesce(F.sum("_ct").over(earlier), F.lit(0)).alias("_ot"),
+        F.coalesce(F.sum("_cn").over(earlier), F.lit(0)).alias("_on"),
+    )
+    return (
+        local.join(offsets, [*CELL_KEY, "_chunk"])
+        .select("partition", "offset", *CELL_KEY,
+                (F.col("_t") + F.col("_ot")).cast("long").alias("running_total"),
+                (F.col("_n") + F.col("_on")).cast("long").alias("running_count"))
+        .withColumn("running_average", F.col("running_total") / F.col("running_count"))
+    )
 
 
 def hourly_totals(cells: DataFrame) -> DataFrame:

@@ -274,3 +274,14 @@ def test_hourly_dashboard_bounds_and_order(spark):
     got = [tuple(r) for r in dashboards.hourly_volume_series(hourly, "2025-01-25 00:00:00", "2025-01-25 23:00:00").collect()]
     assert got == [(dt.datetime(2025, 1, 25, 0), "Sensor 9", 6), (dt.datetime(2025, 1, 25, 0), "Sensor 10", 5),
                    (dt.datetime(2025, 1, 25, 23), "Sensor 1", 7)]
+
+
+def test_running_average_across_arrival_chunks(spark):
+    d = dt.date(2025, 1, 20)
+    rows = [(0, i, None, _msg(Volume=i), "traffic-readings", dt.datetime(2025, 1, 20, 8, 0, 0) + dt.timedelta(
+        milliseconds=700 * i)) for i in range(12)]
+    decoded = rm.decode_messages(spark.createDataFrame(rows, rm.MESSAGE_SCHEMA))
+    got = sorted((r.offset, r.running_total, r.running_count) for r in
+                 traffic.running_hourly_average(rm.valid_readings(decoded)).collect())
+    assert got == [(i, sum(range(i + 1)), i + 1) for i in range(12)]
+    assert {r.date for r in traffic.running_hourly_average(rm.valid_readings(decoded)).collect()} == {d}
