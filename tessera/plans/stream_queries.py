@@ -24,7 +24,8 @@ def run_stream(spark: SparkSession, tables_dir: str, publish: bool = False, snap
     root = new_job_folder(spark, "traffic-stream")
     paths = StreamPaths(store=f"{root}/store", checkpoints=f"{root}/checkpoints", topics=f"{root}/topics")
     sink = FileTopicSink(paths.topics) if publish else None
-    job = TrafficStreamJob(spark, paths, sink=sink, snapshots=snapshots)
+    job = TrafficStreamJob(spark, paths, sink=sink, snapshots=snapshots,
+                           decode_partitions=spark.sparkContext.defaultParallelism)
     job.run_available(file_message_stream(spark, tables_dir, "reading_messages.parquet", max_files_per_trigger))
     if finalize:
         job.finalize()
@@ -47,6 +48,16 @@ def stream_progress_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stream(spark, tables_dir).progress_stats()
 
 
+def stream_rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine the stream leaves: every rejected message with its reason."""
+    return run_stream(spark, tables_dir).rejected()
+
+
+def stream_availability_full_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The availability table after the stream stops: the 24-hour basis."""
+    return run_stream(spark, tables_dir, finalize=True).availability()
+
+
 def traffic_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: publish topics, keep tables, finalize; final hourly table."""
     return run_stream(spark, tables_dir, publish=True, finalize=True).hourly()
@@ -72,6 +83,8 @@ STREAM_HOURLY_METRICS_SQL = _tq.HOURLY_SENSOR_METRICS_SQL
 STREAM_DAILY_PEAK_SQL = _tq.DAILY_PEAK_METRICS_SQL
 STREAM_AVAILABILITY_SQL = _tq.AVAILABILITY_ELAPSED_SQL
 TRAFFIC_STREAM_JOB_SQL = _tq.HOURLY_SENSOR_METRICS_SQL
+STREAM_REJECTED_READINGS_SQL = _tq.REJECTED_READINGS_SQL
+STREAM_AVAILABILITY_FULL_DAY_SQL = _tq.AVAILABILITY_FULL_DAY_SQL
 STREAM_PROGRESS_STATS_SQL = f"""WITH {_tq.DECODED_CTE}
 SELECT count(*) AS records_seen, count(*) FILTER (WHERE reason IS NULL) AS valid_records,
   count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_records,

@@ -109,10 +109,14 @@ class MetricStore:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _writer(self, df: DataFrame, name: str):
-        w = conform_to(df, SCHEMAS[name]).write
-        if name in PARTITIONED:
-            w = w.partitionBy(PARTITIONED[name])
-        return w
+        rows = conform_to(df, SCHEMAS[name])
+        if name not in PARTITIONED:
+            return rows.write
+        # Group rows of a date into few tasks before the partitioned write,
+        # so each date gets a few files instead of one per upstream task;
+        # hourly rows also spread by hour, so a large date uses 24 tasks.
+        spread = [PARTITIONED[name]] + (["hour"] if name == HOURLY else [])
+        return rows.repartition(*spread).write.partitionBy(PARTITIONED[name])
 
     def reset(self, names=METRIC_TABLES) -> None:
         """Create each table empty, replacing any earlier contents."""

@@ -65,17 +65,25 @@ class TrafficStreamJob:
     families after each batch instead of only the changed ones.
     """
 
-    def __init__(self, spark: SparkSession, paths: StreamPaths, sink=None, snapshots: bool = False):
+    def __init__(self, spark: SparkSession, paths: StreamPaths, sink=None, snapshots: bool = False,
+                 decode_partitions: int | None = None):
         self.spark = spark
         self.paths = paths
         self.store = ms.MetricStore(spark, paths.store)
         self.sink = sink
         self.snapshots = snapshots
+        # A source with few partitions per micro-batch (one file, or a topic
+        # with few partitions) decodes in that many tasks; spreading the raw
+        # messages first lets the decoding use the cluster. Kafka sources
+        # can split offset ranges themselves with their minPartitions option.
+        self.decode_partitions = decode_partitions
 
     # -- running ---------------------------------------------------------
 
     def start(self, messages: DataFrame, available_now: bool = True, processing_time: str | None = None):
         """Start the quarantine and the hourly queries over ``messages``."""
+        if self.decode_partitions:
+            messages = messages.repartition(self.decode_partitions)
         decoded = rm.decode_messages(messages)
         trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "10 seconds"}
         quarantine = (
@@ -173,6 +181,9 @@ class TrafficStreamJob:
     def availability(self) -> DataFrame:
         return self.store.read(ms.AVAILABILITY).select(*traffic.AVAILABILITY_COLUMNS)
 
+    def rejected(self) -> DataFrame:
+        return self.spark.read.schema(ms.SCHEMAS[ms.REJECTED]).parquet(self.store.path(ms.REJECTED))
+
     def progress_stats(self) -> DataFrame:
         """Messages seen, valid and rejected, live hourly cells and sensors.
 
@@ -183,8 +194,7 @@ class TrafficStreamJob:
             F.coalesce(F.sum("record_count"), F.lit(0)).cast("long").alias("valid_records"),
             F.count(F.lit(1)).alias("hourly_cells"),
             F.count_distinct("atd_device_id").alias("sensors"))
-        rejected = self.spark.read.schema(ms.SCHEMAS[ms.REJECTED]).parquet(self.store.path(ms.REJECTED)) \
-            .agg(F.count(F.lit(1)).alias("rejected_records"))
+        rejected = self.rejected().agg(F.count(F.lit(1)).alias("rejected_records"))
         return hourly.crossJoin(rejected).select(
             (F.col("valid_records") + F.col("rejected_records")).alias("records_seen"),
             "valid_records", "rejected_records", "hourly_cells", "sensors")

@@ -57,3 +57,8 @@ def test_split_batches_and_restart_give_the_batch_result(spark, odd_dir):
     _same(job.availability(), tq.availability_elapsed(spark, odd_dir))
     job.finalize()
     _same(job.daily(), tq.daily_peak_sensor(spark, odd_dir))
+
+
+def test_stream_quarantine_and_final_availability(spark, odd_dir):
+    _same(sq.stream_rejected_readings(spark, odd_dir), tq.rejected_readings(spark, odd_dir))
+    _same(sq.stream_availability_full_day(spark, odd_dir), tq.availability_full_day(spark, odd_dir))
