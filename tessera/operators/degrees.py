@@ -22,7 +22,14 @@ def degree_distribution(degrees: DataFrame) -> DataFrame:
 
 
 def sort_distribution(dist: DataFrame) -> DataFrame:
-    return dist.orderBy("in_degree")
+    """The distribution in ascending degree, sorted in a single task.
+
+    A distribution is small by construction: k distinct in-degrees need at
+    least 1 + 2 + ... + k = k(k+1)/2 edges, so k <= sqrt(2 x edges), about
+    1.4 million rows for 10^12 edges. Sorting it in one task avoids the
+    sampling job and extra stage of a range-partitioned sort.
+    """
+    return dist.coalesce(1).sortWithinPartitions("in_degree")
 
 
 def graph_counts(dist: DataFrame) -> DataFrame:
