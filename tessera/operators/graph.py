@@ -25,6 +25,25 @@ def loaded_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def relationships(pairs: DataFrame, rel_type: str, mutual: bool = False, id_col: str = "pair_id",
+                  src_col: str = "src", dst_col: str = "dst") -> DataFrame:
+    """Typed relationships from ``(pair_id, src, dst)`` rows.
+
+    A mutual relationship type (such as a friendship) becomes two directed
+    relationships. Ids are stable functions of the pair id: ``2 * id`` for
+    the stated direction and ``2 * id + 1`` for the reverse one.
+    """
+    base = pairs.select(F.col(id_col).cast("long").alias("_id"), F.col(src_col).alias("src"),
+                        F.col(dst_col).alias("dst"))
+    if not mutual:
+        return base.select(F.col("_id").alias("edge_id"), "src", "dst", F.lit(rel_type).alias("type"))
+    both = F.array(
+        F.struct((F.col("_id") * 2).alias("edge_id"), F.col("src"), F.col("dst")),
+        F.struct((F.col("_id") * 2 + 1).alias("edge_id"), F.col("dst").alias("src"), F.col("src").alias("dst")),
+    )
+    return base.select(F.inline(both)).withColumn("type", F.lit(rel_type))
+
+
 def match_vertices(vertices: DataFrame, label: str, **props) -> DataFrame:
     """Vertices of ``label`` whose properties equal the given values exactly."""
     cond = F.col("label") == label
@@ -121,11 +140,12 @@ def reach_names(vertices: DataFrame, edges: DataFrame, start_id: int, rel_type:
     )
 
 
-def triplets(vertices: DataFrame, edges: DataFrame, label: str = "User") -> DataFrame:
+def triplets(vertices: DataFrame, edges: DataFrame, label: str = "User", directed: bool = False) -> DataFrame:
     """Every relationship between two ``label`` vertices, from both ends.
 
-    A self-loop is listed once. Columns: u_id, u_name, edge_id, type, v_id,
-    v_name.
+    A self-loop is listed once; with ``directed=True`` each relationship is
+    listed once, from its source. Columns: u_id, u_name, edge_id, type,
+    v_id, v_name.
     """
     ends = vertices.where(F.col("label") == label).select("id", "name")
     src = ends.select(F.col("id").alias("src"), F.col("name").alias("src_name"))
@@ -136,8 +156,11 @@ def triplets(vertices: DataFrame, edges: DataFrame, label: str = "User") -> Data
         return F.struct(F.col(u).alias("u_id"), F.col(f"{u}_name").alias("u_name"), F.col("edge_id"),
                         F.col("type"), F.col(v).alias("v_id"), F.col(f"{v}_name").alias("v_name"))
 
-    both = F.when(F.col("src") != F.col("dst"), F.array(side("src", "dst"), side("dst", "src"))) \
-        .otherwise(F.array(side("src", "dst")))
+    if directed:
+        both = F.array(side("src", "dst"))
+    else:
+        both = F.when(F.col("src") != F.col("dst"), F.array(side("src", "dst"), side("dst", "src"))) \
+            .otherwise(F.array(side("src", "dst")))
     return joined.select(F.inline(both))
 
 

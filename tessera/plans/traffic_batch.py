@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import ratio_decimal
 from tessera.functions.plan import evaluate_once
-from tessera.functions.text import DECIMAL_TEXT, INTEGER_TEXT, integer_part
+from tessera.functions.text import integer_part, is_decimal_text, is_integer_text
 from tessera.functions.timefmt import calendar_date
 from tessera.operators import conform, traffic
 from tessera.sources import camera_export as cam
@@ -35,10 +35,10 @@ def export_readings(clean: DataFrame, order_col: str = "line_no") -> DataFrame:
     integer or decimal text (truncated toward zero). The reason is the first
     failing check: 'bad_date', 'bad_hour', 'bad_volume'.
     """
-    month = F.when(F.col("month").rlike(INTEGER_TEXT), F.col("month").try_cast("long"))
-    day = F.when(F.col("day").rlike(INTEGER_TEXT), F.col("day").try_cast("long"))
-    hour = F.when(F.col("hour").rlike(INTEGER_TEXT), F.col("hour").try_cast("long"))
-    volume = F.when(F.col("volume").rlike(DECIMAL_TEXT), integer_part("volume"))
+    month = F.when(is_integer_text("month"), F.col("month").try_cast("long"))
+    day = F.when(is_integer_text("day"), F.col("day").try_cast("long"))
+    hour = F.when(is_integer_text("hour"), F.col("hour").try_cast("long"))
+    volume = F.when(is_decimal_text("volume"), integer_part("volume"))
     date = F.when(month.isNotNull() & day.isNotNull(), calendar_date(F.col("year"), month, day))
     reason = (F.when(date.isNull(), F.lit("bad_date"))
               .when(hour.isNull() | ~hour.between(0, 23), F.lit("bad_hour"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import conform, dashboards, messages, traffic
 from tessera.plans.workspace import new_job_folder, read_table

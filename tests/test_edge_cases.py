@@ -285,3 +285,46 @@ def test_running_average_across_arrival_chunks(spark):
                  traffic.running_hourly_average(rm.valid_readings(decoded)).collect())
     assert got == [(i, sum(range(i + 1)), i + 1) for i in range(12)]
     assert {r.date for r in traffic.running_hourly_average(rm.valid_readings(decoded)).collect()} == {d}
+
+
+def test_mutual_relationships_become_two_directed_ones(spark):
+    from tessera.operators import graph
+
+    pairs = spark.createDataFrame([(1, 10, 11), (2, 12, 12)], "pair_id long, src long, dst long")
+    rows = sorted(tuple(r) for r in graph.relationships(pairs, "FRIENDS_WITH", mutual=True).collect())
+    assert rows == [(2, 10, 11, "FRIENDS_WITH"), (3, 11, 10, "FRIENDS_WITH"), (4, 12, 12, "FRIENDS_WITH"),
+                    (5, 12, 12, "FRIENDS_WITH")]
+    assert graph.relationships(pairs, "FOLLOWS").count() == 2
+
+
+def test_directed_triplets_and_one_sided_diff(spark):
+    from tessera.operators import graph
+
+    v = spark.createDataFrame([(0, "User", "a"), (1, "User", "b")], "id long, label string, name string")
+    e = spark.createDataFrame([(1, 0, 1, "FOLLOWS")], "edge_id long, src long, dst long, type string")
+    assert [(r.u_id, r.v_id) for r in graph.triplets(v, e, directed=True).collect()] == [(0, 1)]
+    rows = [("d", "hadoop", "1", "h", 1, 1, 5), ("d", "hadoop", "1", "h", 2, 2, 3), ("d", "spark", "1", "s", 1, 1, 5)]
+    lines = spark.createDataFrame(
+        rows, "dataset string, engine string, run_stamp string, file_path string, line_no int, in_degree long, "
+              "node_count long")
+    full = sorted((r.in_degree, r.diff) for r in distributions.distribution_diff(lines, one_sided=True).collect())
+    assert full == [(1, 0), (2, 3)]
+
+
+def test_export_csv_reads_as_text_in_file_order(spark):
+    from tessera.sources import camera_export as cam
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up export with a missing id, a padded id and a thousands comma.
+    with open(os.path.join(folder, "export.csv"), "w") as f:
+        f.write("Record ID,ATD Device ID,Read Date,Intersection Name,Volume,Year,Month,Day,Hour\n")
+        f.write('a1,,01/20/2025 08:15:00 AM, X ST ,12,2025,1,20,8\n')
+        f.write('a2, 6653 ,2025-01-20T09:00:00,Y ST,3,"2,025",1,20,9\n')
+        f.write('a3,"9,421",N/A,,NaN,2025,1,20,10\n')
+    raw = cam.read_export_csv(spark, folder)
+    clean = cam.clean_camera_counts(raw, NOW).orderBy("line_no").collect()
+    assert [r.atd_device_id for r in clean] == [0, 6653, 9421]
+    assert [r.year for r in clean] == [2025, 2025, 2025]
+    assert [r.intersection_name for r in clean] == ["X ST", "Y ST", "UNKNOWN"]
+    assert clean[2].volume is None and clean[0].volume == "12"
+    assert clean[2].read_date == dt.datetime(2025, 3, 3)
