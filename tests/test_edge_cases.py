@@ -328,3 +328,13 @@ def test_export_csv_reads_as_text_in_file_order(spark):
     assert [r.intersection_name for r in clean] == ["X ST", "Y ST", "UNKNOWN"]
     assert clean[2].volume is None and clean[0].volume == "12"
     assert clean[2].read_date == dt.datetime(2025, 3, 3)
+
+
+def test_first_records_by_cutoff_equals_a_plain_top_n(spark):
+    from tessera.sources import camera_export as cam
+
+    # Made-up positions with gaps, spread over many partitions.
+    rows = spark.range(0, 200_000, 1, 16).select((F.col("id") * 3 + (F.col("id") % 7)).alias("line_no"))
+    got = [r.line_no for r in cam.first_records(rows, 1000, direct_limit=2).collect()]
+    want = [r.line_no for r in rows.orderBy("line_no").limit(1000).collect()]
+    assert got == want
