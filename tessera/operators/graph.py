@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.plan import smallest_rows
+
 VERTEX_PROPERTIES = ["name", "city", "dob", "age", "location", "join_date"]
 EDGE_COLUMNS = ["edge_id", "src", "dst", "type"]
 
@@ -166,7 +168,7 @@ def triplets(vertices: DataFrame, edges: DataFrame, label: str = "User", directe
 
 def sample_triplets(triples: DataFrame, n: int = 50) -> DataFrame:
     """The first ``n`` triplets in (u_id, edge_id, v_id) order."""
-    return triples.orderBy("u_id", "edge_id", "v_id").limit(n)
+    return smallest_rows(triples, n, ["u_id", "edge_id", "v_id"])
 
 
 def detach_delete(vertices: DataFrame, edges: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:

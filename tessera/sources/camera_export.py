@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.plan import smallest_rows
 from tessera.functions.text import clean_text, digits_only, null_if_missing, to_flag
 from tessera.functions.timefmt import iso_seconds_text, parse_read_date
 
@@ -84,27 +85,8 @@ def profile_readings(clean: DataFrame) -> DataFrame:
 
 
 def first_records(raw: DataFrame, n: int, order_col: str = "line_no", direct_limit: int = 10) -> DataFrame:
-    """The first ``n`` rows in file order.
-
-    A plain top-n sends up to ``n`` rows from every partition to one task,
-    which does not scale with the number of partitions. For an input larger
-    than ``direct_limit * n`` rows and a numeric order column, a cutoff is
-    found first: an approximate quantile of the order column, widened until
-    an exact count shows at least ``n`` rows at or below it. The top-n then
-    runs over that bounded subset only, which Parquet statistics can prune.
-    Only scalars reach the driver.
-    """
-    numeric = dict(raw.dtypes).get(order_col) in ("bigint", "int", "smallint", "double", "float")
-    total = raw.count() if numeric else 0
-    if not numeric or total <= direct_limit * n:
-        return raw.orderBy(order_col).limit(n)
-    fraction = min(1.0, 1.1 * n / total)
-    while True:
-        cut = raw.agg(F.percentile_approx(order_col, fraction, 10_000)).first()[0]
-        head = raw.where(F.col(order_col) <= cut)
-        if fraction >= 1.0 or head.count() >= n:
-            return head.orderBy(order_col).limit(n)
-        fraction = min(1.0, fraction * 2)
+    """The first ``n`` rows in file order (see ``functions.plan.smallest_rows``)."""
+    return smallest_rows(raw, n, [order_col], direct_limit)
 
 
 def encode_reading_messages(clean: DataFrame) -> DataFrame:
