@@ -105,8 +105,17 @@ class MetricStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+    def read(self, name: str, dates: list | None = None) -> DataFrame:
+        """A table, or only the partitions of ``dates`` (pruned at listing)."""
+        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if dates is not None and name in PARTITIONED:
+            df = df.where(F.col(PARTITIONED[name]).isin(list(dates)))
+        return df
+
+    @staticmethod
+    def dates_of(rows: DataFrame) -> list:
+        """The distinct dates of ``rows``: a short list (dates, not rows)."""
+        return [r[0] for r in rows.select("date").distinct().collect()]
 
     def _writer(self, df: DataFrame, name: str):
         rows = conform_to(df, SCHEMAS[name])
@@ -156,20 +165,21 @@ class MetricStore:
                 "average_per_record", ratio_decimal(F.col("total_hourly_volume"), F.col("record_count")))
         if not self.exists(HOURLY):
             self.reset([HOURLY])
-        touched = hourly.select("date").distinct()
-        stored = self.read(HOURLY).join(touched, "date", "left_semi")
+        stored = self.read(HOURLY, self.dates_of(hourly))
         self.replace_dates(HOURLY, merge_hourly(stored, hourly, load_time))
 
-    def upsert_by_date(self, name: str, rows: DataFrame, load_time=None) -> None:
+    def upsert_by_date(self, name: str, rows: DataFrame, load_time=None, dates: list | None = None) -> None:
         """Replace the rows of the dates in ``rows`` (daily and availability).
 
         ``rows`` must hold every row of each date it touches, which holds
         because each touched date is recomputed whole from the hourly table.
+        ``dates`` lists those dates when the caller knows them already; only
+        their partitions are read back for the stored creation times.
         """
         created = load_time_column(load_time)
         if self.exists(name):
-            prior = self.read(name).select("date", *([] if name == DAILY else ["atd_device_id"]),
-                                            F.col("created_at").alias("_prior"))
+            prior = self.read(name, self.dates_of(rows) if dates is None else dates).select(
+                "date", *([] if name == DAILY else ["atd_device_id"]), F.col("created_at").alias("_prior"))
             keys = ["date"] if name == DAILY else ["date", "atd_device_id"]
             rows = rows.join(prior, keys, "left").withColumn("created_at", F.coalesce("_prior", created)) \
                 .drop("_prior")

@@ -112,15 +112,19 @@ class TrafficStreamJob:
         try:
             self.store.upsert_hourly(updated)
             renamed = self._update_names(updated)
-            touched = updated.select("date").union(
-                self.store.read(ms.HOURLY).join(renamed, "atd_device_id", "left_semi").select("date")
-            ).distinct()
+            dates = set(self.store.dates_of(updated))
+            if not renamed.isEmpty():
+                # A new name changes availability rows of every date of that
+                # sensor; only then is the hourly table searched for them.
+                dates |= set(self.store.dates_of(
+                    self.store.read(ms.HOURLY).join(renamed, "atd_device_id", "left_semi")))
             hourly = self.store.read(ms.HOURLY)
-            affected = hourly.join(touched, "date", "left_semi")
+            dates = sorted(dates)
+            affected = self.store.read(ms.HOURLY, dates)
             names = self.store.read(ms.NAMES).select("atd_device_id", "intersection_name")
-            self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(affected))
+            self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(affected), dates=dates)
             avail = traffic.availability(affected, names, basis=traffic.ELAPSED)
-            self.store.upsert_by_date(ms.AVAILABILITY, avail)
+            self.store.upsert_by_date(ms.AVAILABILITY, avail, dates=dates)
             if self.sink is not None:
                 scope = hourly if self.snapshots else affected
                 changed = hourly if self.snapshots else updated
