@@ -31,9 +31,13 @@ AVAILABILITY_COLUMNS = ["date", "atd_device_id", "intersection_name", "expected_
 ELAPSED, FULL_DAY = "elapsed", "full_day"
 
 
-def hourly_cells(readings: DataFrame) -> DataFrame:
-    """One row per (date, hour, sensor): totals, last name, first/last arrival."""
-    return readings.groupBy(*CELL_KEY).agg(
+def hourly_cells(readings: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (date, hour, sensor): totals, last name, first/last arrival.
+
+    ``extra_keys`` are further grouping columns that are functions of the
+    cell (such as a watermarked event time), so they add no rows.
+    """
+    return readings.groupBy(*CELL_KEY, *extra_keys).agg(
         F.max_by("intersection_name", "arrival").alias("intersection_name"),
         F.sum("volume").alias("total_hourly_volume"),
         F.count(F.lit(1)).alias("record_count"),

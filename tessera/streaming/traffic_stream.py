@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.timefmt import hour_start
 from tessera.operators import messages as msg
 from tessera.operators import traffic
 from tessera.sources import metric_store as ms
@@ -66,7 +67,7 @@ class TrafficStreamJob:
     """
 
     def __init__(self, spark: SparkSession, paths: StreamPaths, sink=None, snapshots: bool = False,
-                 decode_partitions: int | None = None):
+                 decode_partitions: int | None = None, late_data_limit: str | None = None):
         self.spark = spark
         self.paths = paths
         self.store = ms.MetricStore(spark, paths.store)
@@ -77,6 +78,12 @@ class TrafficStreamJob:
         # messages first lets the decoding use the cluster. Kafka sources
         # can split offset ranges themselves with their minPartitions option.
         self.decode_partitions = decode_partitions
+        # Off by default: state keeps every hourly cell, so any late message
+        # still updates its cell. With a limit such as "3 days", the reading
+        # hour becomes a watermarked event time: cells older than the newest
+        # reading hour minus the limit leave the state, and readings that
+        # late are dropped, which changes results for them.
+        self.late_data_limit = late_data_limit
 
     # -- running ---------------------------------------------------------
 
@@ -92,7 +99,13 @@ class TrafficStreamJob:
             .option("checkpointLocation", f"{self.paths.checkpoints}/quarantine")
             .trigger(**trigger).start()
         )
-        cells = traffic.hourly_cells(rm.valid_readings(decoded))
+        readings = rm.valid_readings(decoded)
+        if self.late_data_limit:
+            readings = readings.withColumn("_event", hour_start("date", "hour").cast("timestamp")) \
+                .withWatermark("_event", self.late_data_limit)
+            cells = traffic.hourly_cells(readings, extra_keys=("_event",)).drop("_event")
+        else:
+            cells = traffic.hourly_cells(readings)
         hourly = (
             cells.writeStream.outputMode("update").foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.paths.checkpoints}/hourly")
