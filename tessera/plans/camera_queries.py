@@ -123,6 +123,6 @@ TRAFFIC_BATCH_JOB_SQL = f"""WITH {CLEAN_CTE}, typed AS (
   FROM valid GROUP BY date, hour, atd_device_id
 )
 SELECT date, hour, atd_device_id, intersection_name, total AS total_hourly_volume, cnt AS record_count,
-  (CASE WHEN total >= 0 THEN (total * 200 + cnt) // (2 * cnt) ELSE -((-total * 200 + cnt) // (2 * cnt)) END) / 100.0
-    AS average_per_record
+  CAST((CASE WHEN total >= 0 THEN (total * 200 + cnt) // (2 * cnt) ELSE -((-total * 200 + cnt) // (2 * cnt)) END)
+       / 100.0 AS DECIMAL(10,2)) AS average_per_record
 FROM cells"""

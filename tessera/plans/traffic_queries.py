@@ -167,6 +167,11 @@ def _half_up(num: str, den: str) -> str:
             f"ELSE -((-({num}) * 200 + ({den})) // (2 * ({den}))) END) / 100.0")
 
 
+def _half_up_decimal(num: str, den: str, type_: str) -> str:
+    """The same rounding as a stored decimal type."""
+    return f"CAST({_half_up(num, den)} AS {type_})"
+
+
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 DECODED_CTE = rf"""msg AS (
@@ -248,7 +253,7 @@ DECODED_CTE = rf"""msg AS (
 def _availability_sql(expected: str) -> str:
     return f"""WITH {DECODED_CTE}, avail AS (
   SELECT p.date, p.atd_device_id, n.intersection_name, CAST({expected} AS INTEGER) AS expected_hours, p.actual_hours,
-    {_half_up('p.actual_hours * 100', expected)} AS availability_percentage,
+    {_half_up_decimal('p.actual_hours * 100', expected, 'DECIMAL(5,2)')} AS availability_percentage,
     CASE WHEN p.actual_hours * 10 >= ({expected}) * 9 THEN 'EXCELLENT'
          WHEN p.actual_hours * 4 >= ({expected}) * 3 THEN 'GOOD'
          WHEN p.actual_hours * 2 >= ({expected}) THEN 'POOR' ELSE 'CRITICAL' END AS status,
@@ -266,7 +271,8 @@ NORMALIZE_READINGS_SQL = _WITH + """SELECT partition, "offset", "timestamp", dat
 REJECTED_READINGS_SQL = _WITH + """SELECT partition, "offset", reason, value FROM decoded WHERE reason IS NOT NULL"""
 
 HOURLY_SENSOR_METRICS_SQL = _WITH + f"""SELECT date, hour, atd_device_id, intersection_name,
-  CAST(total AS BIGINT) AS total_hourly_volume, cnt AS record_count, {_half_up('total', 'cnt')} AS average_per_record
+  CAST(total AS BIGINT) AS total_hourly_volume, cnt AS record_count,
+  {_half_up_decimal('total', 'cnt', 'DECIMAL(10,2)')} AS average_per_record
 FROM cells"""
 
 RUNNING_HOURLY_AVERAGE_SQL = _WITH + """SELECT partition, "offset", date, hour, atd_device_id, running_total,
@@ -340,9 +346,10 @@ CONFORM_HOURLY_METRICS_SQL = _WITH + f"""SELECT date, hour, atd_device_id, reaso
 UPSERT_HOURLY_METRICS_SQL = _WITH + f"""SELECT coalesce(n.date, s.date) AS date, coalesce(n.hour, s.hour) AS hour,
   coalesce(n.atd_device_id, s.atd_device_id) AS atd_device_id,
   CASE WHEN n.date IS NOT NULL THEN n.intersection_name ELSE s.intersection_name END AS intersection_name,
-  CASE WHEN n.date IS NOT NULL THEN n.total ELSE s.total_hourly_volume END AS total_hourly_volume,
+  CAST(CASE WHEN n.date IS NOT NULL THEN n.total ELSE s.total_hourly_volume END AS BIGINT) AS total_hourly_volume,
   CASE WHEN n.date IS NOT NULL THEN n.cnt ELSE s.record_count END AS record_count,
-  CASE WHEN n.date IS NOT NULL THEN {_half_up('n.total', 'n.cnt')} ELSE s.average_per_record END AS average_per_record,
+  CASE WHEN n.date IS NOT NULL THEN {_half_up_decimal('n.total', 'n.cnt', 'DECIMAL(10,2)')}
+       ELSE s.average_per_record END AS average_per_record,
   CASE WHEN s.date IS NOT NULL THEN s.created_at ELSE TIMESTAMP '{LOAD_TIME}' END AS created_at
 FROM cells n FULL OUTER JOIN hourly_metrics_store s
   ON n.date = s.date AND n.hour = s.hour AND n.atd_device_id = s.atd_device_id"""
