@@ -11,7 +11,7 @@ def evaluate_once(df: DataFrame) -> DataFrame:
 
     The optimizer pushes a later filter below projections by substituting
     each column with its defining expression; for columns built in layers
-    from one expensive parse, that repeats the parse in every reference.
+    from one expensive parse, that repeats the parse in every use.
     Passing the row through a one-element ``inline`` generator keeps the
     projections below it: a filter on the generated columns cannot move
     past the generator, and the columns stay computed once.

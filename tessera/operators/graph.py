@@ -57,7 +57,7 @@ def match_vertices(vertices: DataFrame, label: str, **props) -> DataFrame:
 def users_named_like(vertices: DataFrame, vertex_id: int, label: str = "User") -> DataFrame:
     """Vertices of ``label`` whose name equals the name of ``vertex_id``.
 
-    The reference name comes from a one-row lookup on the unique id, so the
+    The name to match comes from a one-row lookup on the unique id, so the
     broadcast side has a proven size of at most one row. Null names never
     match.
     """
