@@ -8,15 +8,16 @@ Tables:
 
 Writes are upserts of *totals*, never increments, so replaying a batch
 leaves a table unchanged. An upsert rewrites only the date partitions it
-touches: the merged rows are materialised with a reliable checkpoint first
+touches: the merged rows are first written to a staging folder of the store
 (cutting their lineage to the files about to be replaced), then written
-with dynamic partition overwrite. Plain Parquet gives no atomicity across
+with dynamic partition overwrite, and the staging folder is removed. Plain Parquet gives no atomicity across
 tables; a failed batch is repaired by replaying it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,24 +140,51 @@ class MetricStore:
         Pass ``reads_table=False`` when ``rows`` does not read this table, to
         skip materialising them first.
         """
-        staged = self._materialise(rows, name) if reads_table else rows
-        self._writer(staged, name).mode("overwrite").parquet(self.path(name))
+        self._replace(name, rows, dynamic=False, reads_table=reads_table)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._writer(rows, name).mode("append").parquet(self.path(name))
 
-    def _materialise(self, rows: DataFrame, name: str) -> DataFrame:
-        # A reliable checkpoint, so the rows no longer read the files that
-        # the following overwrite replaces (and survive executor loss).
-        if self.exists(name):
-            return conform_to(rows, SCHEMAS[name]).checkpoint(eager=True)
-        return rows
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def stage(self, rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Write ``rows`` to a fresh staging folder of this store and read
+        them back, cutting their lineage; returns the rows and the folder.
+
+        Staged rows survive executor loss and no longer read the files a
+        following overwrite replaces. The folder is this run's own and is
+        removed with ``unstage`` once the overwrite has committed, so a
+        long-running stream does not accumulate copies.
+        """
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path), path
+
+    def unstage(self, path: str) -> None:
+        """Remove a staging folder made by ``stage`` in this run."""
+        if f"{self.root}/_staging/" not in path:
+            raise ValueError(f"{path} is not a staging folder of this store")
+        jvm, fs = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+
+    def _replace(self, name: str, rows: DataFrame, dynamic: bool, reads_table: bool = True) -> None:
+        staged, path = (self.stage(conform_to(rows, SCHEMAS[name]), name)
+                        if reads_table and self.exists(name) else (rows, None))
+        try:
+            writer = self._writer(staged, name).mode("overwrite")
+            if dynamic:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path(name))
+        finally:
+            if path:
+                self.unstage(path)
 
     def replace_dates(self, name: str, rows: DataFrame) -> None:
         """Replace the date partitions present in ``rows``; keep the others."""
-        staged = self._materialise(rows, name)
-        (self._writer(staged, name).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .parquet(self.path(name)))
+        self._replace(name, rows, dynamic=True)
 
     def upsert_hourly(self, hourly: DataFrame, load_time=None) -> None:
         """Merge hourly rows (totals so far per key) into the hourly table."""

@@ -122,6 +122,7 @@ class TrafficStreamJob:
 
     def _on_batch(self, updated: DataFrame, batch_id: int) -> None:
         updated = updated.persist()
+        self._staged: list[str] = []
         try:
             self.store.upsert_hourly(updated)
             renamed = self._update_names(updated)
@@ -144,6 +145,8 @@ class TrafficStreamJob:
                 self._publish(changed, scope, names, batch_id)
         finally:
             updated.unpersist()
+            for path in self._staged:
+                self.store.unstage(path)
 
     def _update_names(self, updated: DataFrame) -> DataFrame:
         """Merge the batch's latest names; return sensors whose name changed."""
@@ -155,9 +158,10 @@ class TrafficStreamJob:
             "atd_device_id", F.col("intersection_name").alias("s_name"), F.col("last_arrival").alias("s_last"))
         merged = stored.join(batch, "atd_device_id", "full_outer")
         newer = F.col("s_last").isNull() | (F.col("b_last").isNotNull() & (F.col("b_last") > F.col("s_last")))
-        merged = merged.select(
+        merged, staged_at = self.store.stage(merged.select(
             "atd_device_id", "s_name", "s_last", "b_name", "b_last", newer.alias("_newer"),
-        ).checkpoint(eager=True)
+        ), "names")
+        self._staged.append(staged_at)
         self.store.overwrite(ms.NAMES, merged.select(
             "atd_device_id",
             F.when(F.col("_newer"), F.col("b_name")).otherwise(F.col("s_name")).alias("intersection_name"),
