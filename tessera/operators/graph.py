@@ -171,7 +171,12 @@ def sample_triplets(triples: DataFrame, n: int = 50) -> DataFrame:
     return smallest_rows(triples, n, ["u_id", "edge_id", "v_id"])
 
 
-def detach_delete(vertices: DataFrame, edges: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    """Remove vertices of ``label`` and every relationship touching them."""
-    kept = vertices.where(F.col("label") != label)
+def detach_delete(vertices: DataFrame, edges: DataFrame, label: str | None = None,
+                  predicate=None) -> tuple[DataFrame, DataFrame]:
+    """Remove vertices of ``label`` (or matching ``predicate``, a boolean
+    column; with neither, every vertex) and every relationship touching them.
+    """
+    if predicate is None:
+        predicate = F.lit(True) if label is None else (F.col("label") == label)
+    kept = vertices.where(~F.coalesce(predicate, F.lit(False)))
     return kept, loaded_edges(kept, edges)

@@ -216,8 +216,10 @@ def availability_alerts(avail: DataFrame) -> DataFrame:
         "date", "atd_device_id", "intersection_name", "availability_percentage", "actual_hours", "expected_hours")
 
 
-def critical_sensor_count(avail: DataFrame) -> DataFrame:
-    """CRITICAL sensors per date (0 when none)."""
+def critical_sensor_count(avail: DataFrame, as_of=None) -> DataFrame:
+    """CRITICAL sensors per date (0 when none); only ``as_of`` if given."""
+    if as_of is not None:
+        avail = avail.where(F.col("date") == F.lit(as_of).cast("date"))
     return avail.groupBy("date").agg(F.count_if(F.col("status") == "CRITICAL").alias("critical_sensors"))
 
 

@@ -338,3 +338,17 @@ def test_first_records_by_cutoff_equals_a_plain_top_n(spark):
     got = [r.line_no for r in cam.first_records(rows, 1000, direct_limit=2).collect()]
     want = [r.line_no for r in rows.orderBy("line_no").limit(1000).collect()]
     assert got == want
+
+
+def test_detach_delete_by_predicate_and_all(spark):
+    from tessera.operators import graph
+
+    v = spark.createDataFrame([(0, "User", "a"), (1, "Group", "g"), (2, "User", None)], "id long, label string, name string")
+    e = spark.createDataFrame([(1, 0, 1, "FOLLOWS"), (2, 0, 2, "LIKED"), (3, 2, 2, "LIKED")],
+                              "edge_id long, src long, dst long, type string")
+    kept_v, kept_e = graph.detach_delete(v, e, "Group")
+    assert sorted(r.edge_id for r in kept_e.collect()) == [2, 3] and kept_v.count() == 2
+    _, kept_e = graph.detach_delete(v, e, predicate=F.col("name").isNull())
+    assert sorted(r.edge_id for r in kept_e.collect()) == [1]
+    kept_v, kept_e = graph.detach_delete(v, e)
+    assert kept_v.count() == 0 and kept_e.count() == 0
