@@ -1,0 +1 @@
+"""The Structured Streaming traffic job."""

@@ -18,8 +18,9 @@ Plan:
 4. ``finalize`` runs after the stream stops: the daily table gets the peak
    sensor and availability is rewritten on the 24-hour basis.
 
-State is unbounded, one row per hourly cell; it grows with dates times
-sensors, not with messages.
+State holds one row per hourly cell, so it grows with dates times sensors,
+not with messages. It is unbounded by default, so any late message still
+counts; ``late_data_limit`` bounds it with an event-time watermark.
 """
 
 from __future__ import annotations
