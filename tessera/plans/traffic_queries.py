@@ -35,6 +35,20 @@ def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.hourly_cells(readings(spark, tables_dir))
 
 
+def shared_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly cells written once to a fresh job folder and read back.
+
+    For results that aggregate the cells along several groupings (per hour
+    and per sensor, per day and per sensor name): each grouping prunes the
+    cells differently, so the plans share no exchange and the messages would
+    be decoded once per branch. Reading the written cells decodes them once
+    and cuts the lineage.
+    """
+    path = f"{new_job_folder(spark, 'hourly-cells')}/cells"
+    cells(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def normalize_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings with their date, hour, sensor, name and volume."""
     return readings(spark, tables_dir).select(*rm.READING_COLUMNS)
@@ -78,19 +92,19 @@ def daily_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_peak_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.daily_peak_metrics(cells(spark, tables_dir))
+    return traffic.daily_peak_metrics(shared_cells(spark, tables_dir))
 
 
 def daily_peak_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.daily_peak_metrics(cells(spark, tables_dir), with_peak_sensor=True)
+    return traffic.daily_peak_metrics(shared_cells(spark, tables_dir), with_peak_sensor=True)
 
 
 def availability_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.availability(cells(spark, tables_dir), basis=traffic.ELAPSED)
+    return traffic.availability(shared_cells(spark, tables_dir), basis=traffic.ELAPSED)
 
 
 def availability_full_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.availability(cells(spark, tables_dir), basis=traffic.FULL_DAY)
+    return traffic.availability(shared_cells(spark, tables_dir), basis=traffic.FULL_DAY)
 
 
 def availability_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
