@@ -352,3 +352,21 @@ def test_detach_delete_by_predicate_and_all(spark):
     assert sorted(r.edge_id for r in kept_e.collect()) == [1]
     kept_v, kept_e = graph.detach_delete(v, e)
     assert kept_v.count() == 0 and kept_e.count() == 0
+
+
+def test_file_topic_round_trip_keeps_keys_on_one_partition(spark):
+    from tessera.sources.topic_sink import FileTopicSink
+
+    sink = FileTopicSink(new_job_folder(spark, "topic-test"), partitions=3)
+    rows = spark.createDataFrame([(str(k % 4) if k % 5 else None, f'{{"n": {k}}}') for k in range(40)],
+                                 "key string, value string")
+    sink.publish(rows, "traffic-readings", batch_id=7)
+    back = sink.read(spark, "traffic-readings").collect()
+    assert sorted(map(str, ((r.key, r.value) for r in back))) == sorted(
+        map(str, ((r.key, r.value) for r in rows.collect())))
+    by_key = {}
+    for r in back:
+        if r.key is not None:
+            by_key.setdefault(r.key, set()).add(r.partition)
+    assert all(len(p) == 1 for p in by_key.values())
+    assert {r.batch_id for r in back} == {7} and {r.topic for r in back} == {"traffic-readings"}
