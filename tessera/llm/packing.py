@@ -13,8 +13,10 @@ within its length, and its number says which sequence and offset it gets.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,28 +26,59 @@ from pyspark.sql import functions as F
 from tessera.llm.text import settled
 
 #: Words whose ids a task remembers before it starts afresh.
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 500_000
+#: Letters that lower-case alike everywhere, and signs behind them.
+_LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Texts are taken apart in blocks of about this many characters.
 _BLOCK = 1 << 20
 
 
 class WordIds:
     """Token ids of texts, each distinct white-space separated word encoded
-    once. It needs a tokenizer that never joins text across a space."""
+    once. It needs a tokenizer that never joins text across a space.
+
+    If the tokenizer lower-cases and splits letters from signs, as a few
+    trial words show, a word of letters and signs is put together from its
+    two parts, and letters go straight to the tokenizer's model.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
+        trial = ["Über,", "word", "École...", "ÑANDÚ!!", "It)", "straße"]
+        self.split = all(self._parts(w) == self._whole([w])[0] for w in trial)
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.part_ids: dict[str, tuple[int, ...]] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.starts, self.used = np.zeros(1 << 16, np.int64), 0
 
+    def _whole(self, words: list[str]) -> list[tuple[int, ...]]:
+        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _parts(self, word: str) -> tuple[int, ...] | None:
+        """Ids of letters and signs; none for any other word."""
+        match = _LETTERS_AND_SIGNS.fullmatch(word)
+        if not match:
+            return None
+        letters, signs = match[1].lower(), match[2]
+        ids = self.part_ids.get(letters)
+        if ids is None:
+            mapped = letters if letters.isascii() else self.as_bytes.pre_tokenize_str(letters)[0][0]
+            ids = self.part_ids[letters] = tuple(t.id for t in self.tokenizer.model.tokenize(mapped))
+        if signs and signs not in self.part_ids:
+            self.part_ids[signs] = self._whole([signs])[0]
+        return ids + self.part_ids[signs] if signs else ids
+
     def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        encoded = [self._parts(w) for w in words] if self.split else [None] * len(words)
+        rest = [k for k, ids in enumerate(encoded) if ids is None]
+        for k, ids in zip(rest, self._whole([words[k] for k in rest])):
+            encoded[k] = ids
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         first, total = len(self.number), int(lengths.sum())
         while self.used + total > len(self.ids):
@@ -82,6 +115,12 @@ class WordIds:
         return np.concatenate([*parts, self._block(text[begin:])])
 
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """Kept by a worker process from task to task."""
+    return WordIds(path)
+
+
 def _pieces(tokenizer: str, end_id: int, window: int, payload: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     last = ("ids", pa.binary()) if payload else ("ids_crc32", pa.int64())
     fields = [("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), last]
@@ -93,7 +132,7 @@ def _pieces(tokenizer: str, end_id: int, window: int, payload: bool) -> Callable
             ["doc_id", *[name for name, _ in fields]])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = _word_ids(tokenizer)
         for batch in batches:
             rows, held = [], 0
             for row, text in enumerate(batch.column(1)):
