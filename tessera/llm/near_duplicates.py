@@ -4,6 +4,7 @@ Two shingle sets of similar size that are similar enough differ in at most
 ``k`` elements. Split the domain of shingles by hash into ``k + 1`` parts: at
 least one part then holds the same elements of both, so the hash of what a
 set has in each part is a signature, and every pair to be found shares one.
+More parts allow the emptiest to be left out, which unrelated sets would share.
 ``k`` depends on the sizes, so sizes fall into bands, and a set near the lower
 end of the next band signs for that band too.
 
@@ -41,7 +42,14 @@ def differing(size: float, percent: int) -> int:
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set of element hashes."""
+    """Signatures of a set of element hashes.
+
+    The domain has half as many parts again as ``k + 1``, so of the parts that
+    two similar sets have in common, more are left than there are spare ones.
+    A set may thus leave out as many parts as are spare, and leaves out those
+    that hold least and say little: all with up to as many elements as leaves
+    enough. Both sets do so alike, since a common part holds the same.
+    """
     size = len(elements)
     band = int(math.log(size) / math.log(_BAND) + 1e-9)
     found = []
@@ -49,11 +57,16 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         low, high = _BAND**b, _BAND ** (b + 1)
         if b > band and size < low * percent / 100 - 1e-6:
             break
-        parts = differing(high, percent) + 1
-        part = (elements >> np.uint64(20)) % np.uint64(parts)
+        needed = differing(high, percent) + 1
+        parts = needed + needed // 2
+        part = ((elements >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         total = np.zeros(parts, np.uint64)
-        np.add.at(total, part.astype(np.int64), mix(elements))
-        found.append(mix(total + np.uint64(b * 1_000_003) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+        np.add.at(total, part, mix(elements))
+        held = np.bincount(part, minlength=parts)
+        fewer = np.cumsum(np.bincount(held))  # parts with up to so many elements
+        kept = held >= np.searchsorted(fewer, parts - needed, side="right")
+        sign = mix(total + np.uint64(b * 1_000_003) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        found.append(sign[kept])
     return np.concatenate(found)
 
 
