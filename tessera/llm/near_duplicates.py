@@ -169,13 +169,16 @@ def _link_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``
     (distinct shingles of ``width`` white-space separated words, A-Z
     lower-cased) and ``component_id``, the smallest ``doc_id`` reachable by
     links. Documents are linked when their sets share at least ``percent`` of
     their union.
 
+    Signatures get weaker as ``percent`` falls: below 85, texts that share long
+    passages begin to form large groups, and all of a group is compared.
+
     A shorter document is one shingle; without words or text it has none and
     keeps its own id. Equal sets count as linked; repeated rows stay; a row
     without an id is linked with nothing. Other columns are ignored. Shingles and sets are compared by 64-bit hashes.
