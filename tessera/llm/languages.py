@@ -28,7 +28,7 @@ SIZE = 1 << 17
 _LETTERS = np.zeros(256, bool)
 _LETTERS[97:123] = _LETTERS[128:] = True
 #: Bytes of text taken together, about.
-_BATCH = 4_000_000
+_BATCH = 1_000_000
 
 
 def _hash(a: np.ndarray, salt: int) -> np.ndarray:

@@ -116,8 +116,8 @@ class _Landmarks:
         keep = np.flatnonzero(self.sequences[at] == sequence)
         keep = keep[np.argsort(row[keep], kind="stable")]
         kernel = np.zeros((len(words), self.vectors.shape[1]))
-        for low in range(0, len(keep), 100_000):
-            k = keep[low : low + 100_000]
+        for low in range(0, len(keep), 8_000):
+            k = keep[low : low + 8_000]
             first = np.flatnonzero(np.append(True, row[k][1:] != row[k][:-1]))
             kernel[row[k][first]] += np.add.reduceat(value[k, None] * self.vectors[at[k]], first)
         return kernel @ self.map
@@ -143,11 +143,11 @@ class ToxicityModel:
         return most
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000,
+def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2000,
                    landmarks: int = 400, cost: float = 2.0, rounds: int = 4) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled texts of each class. Without both
     classes every text scores near nought."""
-    sample = labelled_sample(docs, labels, label, per_class)
+    sample = labelled_sample(docs, labels, label, per_class, longest=8000)
     bags = [sorted({w for w in letters(np.frombuffer(t.encode(), np.uint8)).tobytes().split(b"\0") if 1 < len(w) <= 40}) for t, _ in sample]
     y = np.array([k for _, k in sample], int)
     if not len(y) or y.min() == y.max():
