@@ -17,49 +17,3 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     past the generator, and the columns stay computed once.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as a single Parquet row group is read by one task;
-    dealing its rows round-robin over the cores lets the per-row work
-    (parsing, cleaning) run in parallel. The rows then pass through
-    ``evaluate_once``, so that later filters stay above the exchange instead
-    of being pushed back into the single scan task. A large input already
-    yields at least that many splits and is returned as is: no shuffle is
-    added where the data is big.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return evaluate_once(df.repartition(want))
-
-
-_NUMERIC = ("bigint", "int", "smallint", "tinyint", "double", "float")
-
-
-def smallest_rows(df: DataFrame, n: int, order_cols: list[str], direct_limit: int = 10) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ascending ``order_cols`` order.
-
-    A plain top-n sends up to ``n`` rows from every partition to one task,
-    which grows with the number of partitions. When the input holds more
-    than ``direct_limit * n`` rows and the leading order column is numeric,
-    a cutoff on that column is found first: an approximate quantile, widened
-    until an exact count shows at least ``n`` rows at or below it. The top-n
-    then runs over that bounded subset only (which Parquet statistics can
-    also prune). Only scalars reach the driver.
-    """
-    lead = order_cols[0]
-    numeric = dict(df.dtypes).get(lead) in _NUMERIC
-    total = df.count() if numeric else 0
-    if not numeric or total <= direct_limit * n:
-        return df.orderBy(*order_cols).limit(n)
-    fraction = min(1.0, 1.1 * n / total)
-    while True:
-        cut = df.agg(F.percentile_approx(lead, fraction, 10_000)).first()[0]
-        # Ascending order puts nulls first, so they always stay in.
-        head = df.where(F.col(lead).isNull() | (F.col(lead) <= cut))
-        if fraction >= 1.0 or head.count() >= n:
-            return head.orderBy(*order_cols).limit(n)
-        fraction = min(1.0, fraction * 2)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tessera.functions.text import col_of
 
 # 'MM/DD/YYYY hh:mm:ss AM' (12-hour clock) and 'YYYY-MM-DDTHH:MM:SS'.
-US_CLOCK = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
-ISO_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+US_CLOCK = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9]) ([AP]M)\z"
+ISO_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def ntz_literal(value: str | _dt.datetime | Column) -> Column:
@@ -37,7 +37,7 @@ def parse_read_date(c: str | Column, fallback: str | _dt.datetime | Column) -> C
     """
     c = col_of(c)
     hh = _part(c, US_CLOCK, 4)
-    pm = F.upper(F.regexp_extract(c, US_CLOCK, 7)) == "PM"
+    pm = F.regexp_extract(c, US_CLOCK, 7) == "PM"
     hour24 = F.when(hh == 12, F.lit(0)).otherwise(hh) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     us = F.when(
         c.rlike(US_CLOCK) & hh.between(1, 12),

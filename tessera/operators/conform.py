@@ -43,7 +43,6 @@ def availability_violation():
     return (
         F.when(F.col("date").isNull() | F.col("atd_device_id").isNull(), "null_key")
         .when(~F.col("status").isin(*STATUSES), "bad_status")
-        .when(F.char_length("intersection_name") > NAME_MAX_CHARS, "name_too_long")
         .when(~F.col("first_seen_hour").between(0, 23) | ~F.col("last_seen_hour").between(0, 23), "hour_out_of_range")
     )
 

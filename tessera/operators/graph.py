@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.plan import smallest_rows
 
 VERTEX_PROPERTIES = ["name", "city", "dob", "age", "location", "join_date"]
 EDGE_COLUMNS = ["edge_id", "src", "dst", "type"]
@@ -32,13 +31,13 @@ def relationships(pairs: DataFrame, rel_type: str, mutual: bool = False, id_col:
     """Typed relationships from ``(pair_id, src, dst)`` rows.
 
     A mutual relationship type (such as a friendship) becomes two directed
-    relationships. Ids are stable functions of the pair id: ``2 * id`` for
-    the stated direction and ``2 * id + 1`` for the reverse one.
+    relationships. Ids are stable functions of the pair id, for every type:
+    ``2 * id`` for the stated direction and ``2 * id + 1`` for the reverse one.
     """
     base = pairs.select(F.col(id_col).cast("long").alias("_id"), F.col(src_col).alias("src"),
                         F.col(dst_col).alias("dst"))
     if not mutual:
-        return base.select(F.col("_id").alias("edge_id"), "src", "dst", F.lit(rel_type).alias("type"))
+        return base.select((F.col("_id") * 2).alias("edge_id"), "src", "dst", F.lit(rel_type).alias("type"))
     both = F.array(
         F.struct((F.col("_id") * 2).alias("edge_id"), F.col("src"), F.col("dst")),
         F.struct((F.col("_id") * 2 + 1).alias("edge_id"), F.col("dst").alias("src"), F.col("src").alias("dst")),
@@ -168,7 +167,7 @@ def triplets(vertices: DataFrame, edges: DataFrame, label: str = "User", directe
 
 def sample_triplets(triples: DataFrame, n: int = 50) -> DataFrame:
     """The first ``n`` triplets in (u_id, edge_id, v_id) order."""
-    return smallest_rows(triples, n, ["u_id", "edge_id", "v_id"])
+    return triples.orderBy("u_id", "edge_id", "v_id").limit(n)
 
 
 def detach_delete(vertices: DataFrame, edges: DataFrame, label: str | None = None,

@@ -61,7 +61,7 @@ def traffic_batch_job(spark: SparkSession, tables_dir: str, now: str = CLEAN_TIM
 
 _WS = r"[ \t\n\v\f\r]"
 _TOKENS = ", ".join(f"'{t}'" for t in MISSING_VALUE_TOKENS)
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
+_US = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9]) ([AP]M)$"
 _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 

@@ -68,10 +68,10 @@ def run_traffic_batch_job(spark: SparkSession, raw: DataFrame, store_root: str,
                           now: str | _dt.datetime, load_time: str | _dt.datetime | None = None) -> BatchJobResult:
     """Replace the store's metric tables with metrics of the whole export.
 
-    The hourly table is written first and read back: the daily peak table
+    The hourly cells are written first and read back: the daily peak table
     (with the peak sensor) and the 24-hour availability table are derived
-    from the stored hourly rows, so a lost executor never re-runs the
-    cleaning. The export is scanned twice: once for the narrow rejected-row
+    from all of them, also from those that the hourly table refuses, and a
+    lost executor never re-runs the cleaning. The export is scanned twice: once for the narrow rejected-row
     projection and once for the readings. Rows the tables would refuse
     are quarantined with their reason, next to the rejected export rows.
     """
@@ -94,10 +94,11 @@ def run_traffic_batch_job(spark: SparkSession, raw: DataFrame, store_root: str,
     created = ms.load_time_column(load_time)
     store.overwrite(ms.HOURLY, hourly.withColumn("created_at", created), reads_table=False)
 
-    stored = store.read(ms.HOURLY)
-    peaks, _ = conform.conform_peaks(traffic.daily_peak_metrics(stored, with_peak_sensor=True))
+    peaks, refused_peaks = conform.conform_peaks(traffic.daily_peak_metrics(computed, with_peak_sensor=True))
+    refused_peaks.write.mode("overwrite").parquet(store.path("refused_daily_rows"))
     store.overwrite(ms.DAILY, peaks.withColumn("created_at", created), reads_table=False)
-    avail, _ = conform.conform_availability(traffic.availability(stored, basis=traffic.FULL_DAY))
+    avail, refused_avail = conform.conform_availability(traffic.availability(computed, basis=traffic.FULL_DAY))
+    refused_avail.write.mode("overwrite").parquet(store.path("refused_availability_rows"))
     store.overwrite(ms.AVAILABILITY, avail.withColumn("created_at", created), reads_table=False)
     return BatchJobResult(store=store, hourly=traffic.hourly_sensor_metrics(computed),
                           rejected=spark.read.parquet(store.path(EXPORT_REJECTED)))

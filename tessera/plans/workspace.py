@@ -12,8 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.functions.plan import spread_small_input
-
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error when none is set."""
@@ -39,9 +37,6 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` of a folder of Parquet tables (only ``columns``
-    if given), spread over the cluster's cores when its files are too few
-    to be."""
+    if given)."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    if columns:
-        df = df.select(*columns)
-    return spread_small_input(df)
+    return df.select(*columns) if columns else df

@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.plan import smallest_rows
 from tessera.functions.text import clean_text, digits_only, null_if_missing, to_flag
 from tessera.functions.timefmt import iso_seconds_text, parse_read_date
 
@@ -84,9 +83,9 @@ def profile_readings(clean: DataFrame) -> DataFrame:
     )
 
 
-def first_records(raw: DataFrame, n: int, order_col: str = "line_no", direct_limit: int = 10) -> DataFrame:
-    """The first ``n`` rows in file order (see ``functions.plan.smallest_rows``)."""
-    return smallest_rows(raw, n, [order_col], direct_limit)
+def first_records(raw: DataFrame, n: int, order_col: str = "line_no") -> DataFrame:
+    """The first ``n`` rows in file order."""
+    return raw.orderBy(order_col).limit(n)
 
 
 def encode_reading_messages(clean: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ Plan:
    sensor and availability is rewritten on the 24-hour basis.
 
 State holds one row per hourly cell, so it grows with dates times sensors,
-not with messages. It is unbounded by default, so any late message still
-counts; ``late_data_limit`` bounds it with an event-time watermark.
+not with messages. Nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.timefmt import hour_start
 from tessera.operators import messages as msg
 from tessera.operators import traffic
 from tessera.sources import metric_store as ms
@@ -68,7 +66,7 @@ class TrafficStreamJob:
     """
 
     def __init__(self, spark: SparkSession, paths: StreamPaths, sink=None, snapshots: bool = False,
-                 decode_partitions: int | None = None, late_data_limit: str | None = None):
+                 decode_partitions: int | None = None):
         self.spark = spark
         self.paths = paths
         self.store = ms.MetricStore(spark, paths.store)
@@ -84,7 +82,6 @@ class TrafficStreamJob:
         # hour becomes a watermarked event time: cells older than the newest
         # reading hour minus the limit leave the state, and readings that
         # late are dropped, which changes results for them.
-        self.late_data_limit = late_data_limit
 
     # -- running ---------------------------------------------------------
 
@@ -101,12 +98,7 @@ class TrafficStreamJob:
             .trigger(**trigger).start()
         )
         readings = rm.valid_readings(decoded)
-        if self.late_data_limit:
-            readings = readings.withColumn("_event", hour_start("date", "hour").cast("timestamp")) \
-                .withWatermark("_event", self.late_data_limit)
-            cells = traffic.hourly_cells(readings, extra_keys=("_event",)).drop("_event")
-        else:
-            cells = traffic.hourly_cells(readings)
+        cells = traffic.hourly_cells(readings)
         hourly = (
             cells.writeStream.outputMode("update").foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.paths.checkpoints}/hourly")

@@ -145,6 +145,40 @@ def test_read_date_forms(spark):
                    now, dt.datetime(2025, 1, 20, 8, 15), now, now, now]
 
 
+def test_other_read_dates_are_refused(spark):
+    values = ["1/5/2025 8:15:00 AM", "01/05/2025 08:15:00 am", "01/05/2025 08:15:00 AM\n", "01/05/2025 08:15:60 AM",
+              "2025-01-20T08:15:00\n", "2025-01-20T08:15:60"]
+    df = spark.createDataFrame([(v,) for v in values], "v string").select(parse_read_date("v", NOW).alias("t"))
+    assert [r.t for r in df.collect()] == [dt.datetime(2025, 3, 3)] * len(values)
+
+
+def test_one_way_and_mutual_relationships_share_no_id(spark):
+    from tessera.operators import graph
+
+    mutual = graph.relationships(spark.createDataFrame([(1, 10, 11)], "pair_id long, src long, dst long"), "FRIENDS_WITH", mutual=True)
+    one_way = graph.relationships(spark.createDataFrame([(2, 10, 11), (3, 11, 12)], "pair_id long, src long, dst long"), "FOLLOWS")
+    assert mutual.unionByName(one_way).select("edge_id").distinct().count() == 4
+
+
+def test_long_names_count_in_daily_and_availability_tables(spark):
+    from tessera.plans.traffic_batch import run_traffic_batch_job
+    from tessera.plans.workspace import new_job_folder
+    from tessera.sources import metric_store as ms
+
+    # Made-up export rows; the first sensor's name is one character too long for the hourly table.
+    fields = ["line_no", "record_id", "atd_device_id", "read_date", "intersection_name", "direction", "movement", "heavy_vehicle",
+              "volume", "year", "month", "day", "hour", "bin_duration", "location"]
+    rows = [(k, f"r{k}", device, "01/20/2025 08:15:00 AM", name, "NB", "THRU", "N", volume, "2025", "1", "20", "8", "900", None)
+            for k, (device, name, volume) in enumerate([("1", "x" * 501, "40"), ("2", "Main St", "2")])]
+    raw = spark.createDataFrame(rows, ", ".join(f"{f} {'long' if f == 'line_no' else 'string'}" for f in fields))
+    store = run_traffic_batch_job(spark, raw, new_job_folder(spark, "long-names"), NOW).store
+    assert [r.atd_device_id for r in store.read(ms.HOURLY).collect()] == [2]
+    assert [r.atd_device_id for r in spark.read.parquet(store.path("refused_hourly_rows")).collect()] == [1]
+    day = store.read(ms.DAILY).first().asDict()
+    assert 42 in day.values() and 1 in day.values()
+    assert {r.atd_device_id for r in store.read(ms.AVAILABILITY).collect()} == {1, 2}
+
+
 def _messages(spark, values):
     rows = [(0, i, None, v, "traffic-readings", dt.datetime(2025, 1, 20, 0, 0, i)) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, rm.MESSAGE_SCHEMA)
@@ -335,7 +369,7 @@ def test_first_records_by_cutoff_equals_a_plain_top_n(spark):
 
     # Made-up positions with gaps, spread over many partitions.
     rows = spark.range(0, 200_000, 1, 16).select((F.col("id") * 3 + (F.col("id") % 7)).alias("line_no"))
-    got = [r.line_no for r in cam.first_records(rows, 1000, direct_limit=2).collect()]
+    got = [r.line_no for r in cam.first_records(rows, 1000).collect()]
     want = [r.line_no for r in rows.orderBy("line_no").limit(1000).collect()]
     assert got == want
 

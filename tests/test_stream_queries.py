@@ -62,11 +62,3 @@ def test_split_batches_and_restart_give_the_batch_result(spark, odd_dir):
 def test_stream_quarantine_and_final_availability(spark, odd_dir):
     _same(sq.stream_rejected_readings(spark, odd_dir), tq.rejected_readings(spark, odd_dir))
     _same(sq.stream_availability_full_day(spark, odd_dir), tq.availability_full_day(spark, odd_dir))
-
-
-def test_bounded_state_gives_the_same_tables_when_nothing_is_that_late(spark, sf_small):
-    root = new_job_folder(spark, "stream-watermark-test")
-    paths = StreamPaths(store=f"{root}/store", checkpoints=f"{root}/ck")
-    job = TrafficStreamJob(spark, paths, late_data_limit="3650 days")
-    job.run_available(file_message_stream(spark, sf_small, "reading_messages.parquet"))
-    _same(job.hourly(), tq.hourly_sensor_metrics(spark, sf_small))
