@@ -25,11 +25,10 @@ from tessera.plans.workspace import new_job_folder, table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: without text or without a letter. The
     rest get the language found as ``lang`` if they had none."""
-    found = identify_languages(docs, train_languages(docs)).select("doc_id", "lang_pred").where("lang_pred != 'und'").dropDuplicates(["doc_id"])
-    lang = F.coalesce(F.col("d.lang"), F.col("f.lang_pred")).alias("lang")
-    has_letter = F.col("d.text").rlike(r"\p{L}")
-    return docs.alias("d").where(has_letter).join(found.alias("f"), "doc_id").select(
-        *[lang if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns])
+    found = identify_languages(docs, train_languages(docs), with_rows=True).where("lang_pred != 'und'")
+    column = {c: F.col("row")[c] for c in docs.columns}
+    column["lang"] = F.coalesce(column["lang"], F.col("lang_pred"))
+    return found.select(*[value.alias(c) for c, value in column.items()])
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

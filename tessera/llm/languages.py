@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tessera.llm.text import LOWER, byte_views, word_bounds
 
@@ -29,6 +30,7 @@ _LETTERS = np.zeros(256, bool)
 _LETTERS[97:123] = _LETTERS[128:] = True
 #: Bytes of text taken together, about.
 _BATCH = 1_000_000
+_RUNS = ArrayType(StructType().add("first", "int").add("last", "int").add("lang", "string"))
 
 
 def _hash(a: np.ndarray, salt: int) -> np.ndarray:
@@ -204,21 +206,27 @@ def _label(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 if held > _BATCH or row + len(texts) == batch.num_rows:
                     langs, scores, runs = group(texts)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(row, len(texts)), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(runs, kind)],
-                        ["doc_id", "lang_pred", "score", "runs"])
+                        [batch.column(0).slice(row, len(texts)), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(runs, kind),
+                         *[c.slice(row, len(texts)) for c in batch.columns[2:]]],
+                        ["doc_id", "lang_pred", "score", "runs", *batch.schema.names[2:]])
                     row, texts, held = row + len(texts), [], 0
 
     return label
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, with_rows: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``lang_pred``
     (the language of most of the text, ``und`` if the text is null or has no
     letter), ``score`` (that language's share of the words, by their chances;
     0 for ``und``) and ``runs`` of words in one language: ``first`` and
-    ``last`` word from 0, and ``lang``. Other columns are ignored."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    ``last`` word from 0, and ``lang``. Other columns are ignored;
+    ``with_rows`` adds the whole document as the struct ``row``, so that the
+    result need not be joined to the texts again."""
+    schema = StructType([docs.schema["doc_id"]]).add("lang_pred", "string").add("score", "double").add("runs", _RUNS)
+    whole = []
+    if with_rows:
+        schema = schema.add("row", docs.schema)
+        whole = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")]
     text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
-    found = docs.select("doc_id", text).mapInArrow(
-        _label(model), f"doc_id {kind}, lang_pred string, score double, runs array<struct<first:int,last:int,lang:string>>")
+    found = docs.select("doc_id", text, *whole).mapInArrow(_label(model), schema)
     return found.withColumn("lang_pred", F.coalesce("lang_pred", F.lit("und")))

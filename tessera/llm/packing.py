@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tessera.llm.text import settled
 
 #: Words whose ids a task remembers before it starts afresh.
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 300_000
 #: Letters that lower-case alike everywhere, and signs behind them.
 _LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Texts are taken apart in blocks of about this many characters.
