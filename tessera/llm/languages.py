@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from tessera.llm.text import LOWER, byte_views, word_bounds
 
@@ -30,7 +30,7 @@ _LETTERS = np.zeros(256, bool)
 _LETTERS[97:123] = _LETTERS[128:] = True
 #: Bytes of text taken together, about.
 _BATCH = 1_000_000
-_RUNS = ArrayType(StructType().add("first", "int").add("last", "int").add("lang", "string"))
+_RUNS = ArrayType(StructType().add("first", IntegerType()).add("last", IntegerType()).add("lang", StringType()))
 
 
 def _hash(a: np.ndarray, salt: int) -> np.ndarray:
@@ -222,7 +222,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_rows: bool =
     ``last`` word from 0, and ``lang``. Other columns are ignored;
     ``with_rows`` adds the whole document as the struct ``row``, so that the
     result need not be joined to the texts again."""
-    schema = StructType([docs.schema["doc_id"]]).add("lang_pred", "string").add("score", "double").add("runs", _RUNS)
+    schema = StructType([docs.schema["doc_id"]]).add("lang_pred", StringType()).add("score", DoubleType()).add("runs", _RUNS)
     whole = []
     if with_rows:
         schema = schema.add("row", docs.schema)
