@@ -15,10 +15,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +28,15 @@ from tessera.llm.text import settled
 #: Words whose ids a task remembers before it starts afresh.
 _KNOWN_WORDS = 300_000
 #: Letters that lower-case alike everywhere, and signs behind them.
-_LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-&(-/:-@\[-`{-~]*+)")
 #: Texts are taken apart in blocks of about this many characters.
 _BLOCK = 1 << 20
 
 
-class WordIds:
-    """Token ids of texts, each distinct white-space separated word encoded
-    once. It needs a tokenizer that never joins text across a space.
+class WordIds(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers; each
+    distinct white-space separated word is encoded once. It needs a tokenizer
+    that never joins text across a space.
 
     If the tokenizer lower-cases and splits letters from signs, as a few
     trial words show, a word of letters and signs is put together from its
@@ -46,73 +47,41 @@ class WordIds:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.forget()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.as_bytes = {k: as_bytes.pre_tokenize_str(chr(k))[0][0] for k in range(0xDF, 0x100)}
+        self.split = True
         trial = ["Über,", "word", "École...", "ÑANDÚ!!", "It)", "straße"]
-        self.split = all(self._parts(w) == self._whole([w])[0] for w in trial)
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.part_ids: dict[str, tuple[int, ...]] = {}
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.starts, self.used = np.zeros(1 << 16, np.int64), 0
-
-    def _whole(self, words: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _parts(self, word: str) -> tuple[int, ...] | None:
-        """Ids of letters and signs; none for any other word."""
-        match = _LETTERS_AND_SIGNS.fullmatch(word)
-        if not match:
-            return None
-        letters, signs = match[1].lower(), match[2]
-        ids = self.part_ids.get(letters)
-        if ids is None:
-            mapped = letters if letters.isascii() else self.as_bytes.pre_tokenize_str(letters)[0][0]
-            ids = self.part_ids[letters] = tuple(t.id for t in self.tokenizer.model.tokenize(mapped))
-        if signs and signs not in self.part_ids:
-            self.part_ids[signs] = self._whole([signs])[0]
-        return ids + self.part_ids[signs] if signs else ids
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = [self._parts(w) for w in words] if self.split else [None] * len(words)
-        rest = [k for k, ids in enumerate(encoded) if ids is None]
-        for k, ids in zip(rest, self._whole([words[k] for k in rest])):
-            encoded[k] = ids
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first, total = len(self.number), int(lengths.sum())
-        while self.used + total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while first + len(words) + 1 > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        self.ids[self.used : self.used + total] = np.fromiter((i for e in encoded for i in e), np.uint32, total)
-        self.starts[first + 1 : first + len(words) + 1] = self.used + np.cumsum(lengths)
-        self.used += total
-        self.number.update(zip(words, range(first, first + len(words))))
-
-    def _block(self, text: str) -> np.ndarray:
-        words = text.split(" ")
-        new = set(words).difference(self.number)
-        if new:
-            if len(self.number) + len(new) > _KNOWN_WORDS:
-                self.forget()
-                new = set(words)
-            self._learn(list(new))
-        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-        start, length = self.starts[at], self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(length)
-        return self.ids[np.arange(ends[-1]) + np.repeat(start - ends + length, length)]
-
-    def encode(self, text: str) -> np.ndarray:
+        self.split = all(self[w] == self._whole(w) for w in trial)
+        self.clear()
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        match = _LETTERS_AND_SIGNS.fullmatch(word) if self.split else None
+        if match is None:
+            ids = self._whole(word)
+        else:
+            letters, signs = match[1].lower(), match[2]
+            if letters == word:
+                mapped = word if word.isascii() else word.translate(self.as_bytes)
+                ids = array("I", [t.id for t in self.tokenizer.model.tokenize(mapped)]).tobytes()
+            else:
+                ids = self[letters] + self[signs] if signs else self[letters]
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
         text = text.replace("\n", " ")
         parts, begin = [], 0
-        while len(text) - begin > _BLOCK:
-            end = text.find(" ", begin + _BLOCK)
-            if end < 0:
-                break
-            parts.append(self._block(text[begin:end]))
-            begin = end
-        return np.concatenate([*parts, self._block(text[begin:])])
+        while begin <= len(text):
+            end = text.find(" ", begin + _BLOCK) if len(text) - begin > _BLOCK else -1
+            end = len(text) if end < 0 else end
+            parts.append(b"".join(map(self.__getitem__, text[begin:end].split(" "))))
+            begin = end + 1
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=1)
@@ -136,10 +105,10 @@ def _pieces(tokenizer: str, end_id: int, window: int, payload: bool) -> Callable
         for batch in batches:
             rows, held = [], 0
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(words.encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), window):
-                    piece = ids[start : start + window].tobytes()
-                    rows.append((row, start, len(piece) // 4, len(ids), piece if payload else zlib.crc32(piece)))
+                ids = words.encode(text.as_py() or "") + end_id.to_bytes(4, "little")
+                for start in range(0, len(ids), 4 * window):
+                    piece = ids[start : start + 4 * window]
+                    rows.append((row, start // 4, len(piece) // 4, len(ids) // 4, piece if payload else zlib.crc32(piece)))
                 held += len(ids)
                 if held > 4_000_000:
                     yield batch_of(batch.column(0), rows)
