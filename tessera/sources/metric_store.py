@@ -28,7 +28,6 @@ from tessera.functions.timefmt import ntz_literal
 HOURLY = "hourly_sensor_metrics"
 DAILY = "daily_peak_metrics"
 AVAILABILITY = "sensor_availability_metrics"
-NAMES = "sensor_names"
 REJECTED = "rejected_readings"
 METRIC_TABLES = (HOURLY, DAILY, AVAILABILITY)
 
@@ -45,7 +44,6 @@ SCHEMAS = {
     AVAILABILITY: ("date date, atd_device_id bigint, intersection_name string, expected_hours int, actual_hours int, "
                    "availability_percentage decimal(5,2), status string, first_seen_hour int, last_seen_hour int, "
                    "gaps int, created_at timestamp_ntz"),
-    NAMES: f"atd_device_id bigint, intersection_name string, last_arrival {ARRIVAL_TYPE}",
     REJECTED: "partition int, offset bigint, reason string, value string",
 }
 PARTITIONED = {HOURLY: "date", DAILY: "date", AVAILABILITY: "date"}

@@ -6,10 +6,10 @@ Messages look like a Kafka topic: ``partition``, ``offset``, ``key``,
 
 Decoding keeps the JSON types, because validity depends on them: a JSON
 integer hour is valid but a quoted one is not, while a quoted device id is.
-Values are parsed to VARIANT; bare ``NaN``/``Infinity`` tokens, which
-strict JSON rejects but producers emit, are read as JSON null first. That
-changes no outcome: every field they can occupy is either ignored or
-rejected the same way when null.
+Values are parsed to VARIANT. Where that fails, bare ``NaN``/``Infinity``
+tokens outside strings, which strict JSON rejects but producers emit, are read
+as JSON null. A message must be one JSON object and nothing else; one that
+repeats a key is invalid.
 """
 
 from __future__ import annotations
@@ -32,7 +32,10 @@ REJECT_REASONS = ("invalid_json", "missing_device", "bad_volume", "bad_date", "b
 MESSAGE_SCHEMA = "partition int, offset bigint, key string, value string, topic string, timestamp timestamp"
 READING_COLUMNS = ["partition", "offset", "timestamp", "date", "hour", "atd_device_id", "intersection_name", "volume"]
 
-_NON_NUMERIC = r"(:\s*)-?(NaN|Infinity)(\s*[,}])"
+# From the last match on: whole strings and other text, then a bare token.
+_NON_NUMERIC = r'\G((?:[^"NI-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!NaN|-?Infinity)[NI-])*+)(?:NaN|-?Infinity)'
+# Follows the message in a JSON array, and is found there only if the message is one whole value.
+_END = "end of message"
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -40,6 +43,12 @@ def _field(name: str) -> Column:
     return F.expr(f"variant_get(_v, '$[\"{name}\"]')")
 
 
+def _parsed(text: Column) -> Column:
+    """The one JSON value that ``text`` consists of, or null."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
+
+
 def _kind(field: Column) -> Column:
     return F.schema_of_variant(field)
 
@@ -61,8 +70,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     validate) so each JSON field is extracted and typed once per message.
     """
     c = F.col
-    text = F.regexp_replace(c("value"), _NON_NUMERIC, "$1null$3")
-    parsed = messages.withColumn("_v", F.try_parse_json(text)) \
+    bare = F.when(c("value").rlike("NaN|Infinity"), F.regexp_replace(c("value"), _NON_NUMERIC, "$1null"))
+    parsed = messages.withColumn("_v", F.coalesce(_parsed(c("value")), _parsed(bare))) \
         .withColumn("_obj", c("_v").isNotNull() & c("value").rlike(r"^\s*\{"))
     fields = parsed.select("*", *[_field(key).alias(f"_f_{k}") for k, key in _FIELDS.items()]).drop("_v")
     kinds = fields.select("*", *[_kind(c(f"_f_{k}")).alias(f"_k_{k}") for k in _FIELDS])

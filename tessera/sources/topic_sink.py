@@ -9,7 +9,7 @@ messages without a key are spread evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,16 +24,30 @@ class FileTopicSink:
         return f"{self.root}/{topic}"
 
     def publish(self, rows: DataFrame, topic: str, batch_id: int | None = None) -> None:
+        """Add ``rows`` to a topic. A batch with an id is written once: if it
+        is there already, as when a stream repeats it after a failure, nothing
+        is added."""
         part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value"), F.lit(self.partitions))) \
             .otherwise(F.pmod(F.xxhash64("key"), F.lit(self.partitions)))
         out = rows.select(
             F.lit(topic).alias("topic"), part.cast("int").alias("partition"),
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        out.write.mode("append").partitionBy("partition").parquet(self.path(topic))
+        if batch_id is None:
+            out.withColumn("batch_id", F.lit(None).cast("long")) \
+                .write.mode("append").partitionBy("batch_id", "partition").parquet(self.path(topic))
+            return
+        folder = f"{self.path(topic)}/batch_id={batch_id}"
+        if not self._complete(rows.sparkSession, folder):
+            out.write.mode("append").partitionBy("partition").parquet(folder)
 
-    def read(self, spark, topic: str) -> DataFrame:
+    @staticmethod
+    def _complete(spark: SparkSession, folder: str) -> bool:
+        """Whether Spark has marked a write to ``folder`` as finished."""
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        return bool(done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done))
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
         return spark.read.schema("topic string, key string, value string, batch_id long, partition int") \
             .parquet(self.path(topic))
 

@@ -13,8 +13,10 @@ Plan:
    upserts them, so a replayed batch is harmless. It then recomputes the
    daily peak and availability rows of every date the batch touched from the
    stored hourly rows (a date's result depends on all its cells, not only
-   the changed ones), plus every date of a sensor whose latest name changed,
-   and publishes messages for what changed (or full snapshots on request).
+   the changed ones), and publishes messages for what changed (or full
+   snapshots on request). Nothing but these totals is carried from batch to
+   batch: a sensor's latest name is taken from the hourly rows when the
+   availability rows are read, so a batch may fail anywhere and be replayed.
 4. ``finalize`` runs after the stream stops: the daily table gets the peak
    sensor and availability is rewritten on the 24-hour basis.
 
@@ -77,11 +79,6 @@ class TrafficStreamJob:
         # messages first lets the decoding use the cluster. Kafka sources
         # can split offset ranges themselves with their minPartitions option.
         self.decode_partitions = decode_partitions
-        # Off by default: state keeps every hourly cell, so any late message
-        # still updates its cell. With a limit such as "3 days", the reading
-        # hour becomes a watermarked event time: cells older than the newest
-        # reading hour minus the limit leave the state, and readings that
-        # late are dropped, which changes results for them.
 
     # -- running ---------------------------------------------------------
 
@@ -115,53 +112,18 @@ class TrafficStreamJob:
 
     def _on_batch(self, updated: DataFrame, batch_id: int) -> None:
         updated = updated.persist()
-        self._staged: list[str] = []
         try:
             self.store.upsert_hourly(updated)
-            renamed = self._update_names(updated)
-            dates = set(self.store.dates_of(updated))
-            if not renamed.isEmpty():
-                # A new name changes availability rows of every date of that
-                # sensor; only then is the hourly table searched for them.
-                dates |= set(self.store.dates_of(
-                    self.store.read(ms.HOURLY).join(renamed, "atd_device_id", "left_semi")))
-            hourly = self.store.read(ms.HOURLY)
-            dates = sorted(dates)
+            dates = sorted(self.store.dates_of(updated))
             affected = self.store.read(ms.HOURLY, dates)
-            names = self.store.read(ms.NAMES).select("atd_device_id", "intersection_name")
             self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(affected), dates=dates)
-            avail = traffic.availability(affected, names, basis=traffic.ELAPSED)
-            self.store.upsert_by_date(ms.AVAILABILITY, avail, dates=dates)
+            self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(affected, basis=traffic.ELAPSED), dates=dates)
             if self.sink is not None:
-                scope = hourly if self.snapshots else affected
-                changed = hourly if self.snapshots else updated
-                self._publish(changed, scope, names, batch_id)
+                hourly = self.store.read(ms.HOURLY)
+                scope, changed = (hourly, hourly) if self.snapshots else (affected, updated)
+                self._publish(changed, scope, traffic.sensor_names(hourly), batch_id)
         finally:
             updated.unpersist()
-            for path in self._staged:
-                self.store.unstage(path)
-
-    def _update_names(self, updated: DataFrame) -> DataFrame:
-        """Merge the batch's latest names; return sensors whose name changed."""
-        batch = updated.groupBy("atd_device_id").agg(
-            F.max_by("intersection_name", "last_arrival").alias("b_name"), F.max("last_arrival").alias("b_last"))
-        if not self.store.exists(ms.NAMES):
-            self.store.reset([ms.NAMES])
-        stored = self.store.read(ms.NAMES).select(
-            "atd_device_id", F.col("intersection_name").alias("s_name"), F.col("last_arrival").alias("s_last"))
-        merged = stored.join(batch, "atd_device_id", "full_outer")
-        newer = F.col("s_last").isNull() | (F.col("b_last").isNotNull() & (F.col("b_last") > F.col("s_last")))
-        merged, staged_at = self.store.stage(merged.select(
-            "atd_device_id", "s_name", "s_last", "b_name", "b_last", newer.alias("_newer"),
-        ), "names")
-        self._staged.append(staged_at)
-        self.store.overwrite(ms.NAMES, merged.select(
-            "atd_device_id",
-            F.when(F.col("_newer"), F.col("b_name")).otherwise(F.col("s_name")).alias("intersection_name"),
-            F.when(F.col("_newer"), F.col("b_last")).otherwise(F.col("s_last")).alias("last_arrival"),
-        ), reads_table=False)
-        return merged.where(F.col("_newer") & F.col("s_last").isNotNull()
-                            & ~F.col("b_name").eqNullSafe(F.col("s_name"))).select("atd_device_id")
 
     def _publish(self, changed: DataFrame, scope: DataFrame, names: DataFrame, batch_id: int) -> None:
         emitted = F.current_timestamp()
@@ -180,9 +142,8 @@ class TrafficStreamJob:
     def finalize(self) -> None:
         """Write daily peaks with the peak sensor and 24-hour availability."""
         hourly = self.store.read(ms.HOURLY)
-        names = self.store.read(ms.NAMES).select("atd_device_id", "intersection_name")
         self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(hourly, with_peak_sensor=True))
-        self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(hourly, names, basis=traffic.FULL_DAY))
+        self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(hourly, basis=traffic.FULL_DAY))
 
     # -- reading results -------------------------------------------------
 
@@ -193,7 +154,10 @@ class TrafficStreamJob:
         return self.store.read(ms.DAILY).select(*traffic.PEAK_COLUMNS)
 
     def availability(self) -> DataFrame:
-        return self.store.read(ms.AVAILABILITY).select(*traffic.AVAILABILITY_COLUMNS)
+        """The availability rows, each with its sensor's latest name."""
+        names = traffic.sensor_names(self.store.read(ms.HOURLY))
+        return (self.store.read(ms.AVAILABILITY).drop("intersection_name").join(names, "atd_device_id", "left")
+                .select(*traffic.AVAILABILITY_COLUMNS))
 
     def rejected(self) -> DataFrame:
         return self.spark.read.schema(ms.SCHEMAS[ms.REJECTED]).parquet(self.store.path(ms.REJECTED))

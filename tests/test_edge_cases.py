@@ -404,3 +404,31 @@ def test_file_topic_round_trip_keeps_keys_on_one_partition(spark):
             by_key.setdefault(r.key, set()).add(r.partition)
     assert all(len(p) == 1 for p in by_key.values())
     assert {r.batch_id for r in back} == {7} and {r.topic for r in back} == {"traffic-readings"}
+
+
+def test_messages_are_one_json_object_as_sent(spark):
+    # Messages made up for the test.
+    whole = _msg()
+    cases = [
+        (whole.replace("{", '{"Note": "a: NaN, b", ', 1), None),
+        (whole.replace("{", '{"Tags": [NaN, -Infinity], ', 1), None),
+        (whole + " trailing", "invalid_json"),
+        (whole + whole, "invalid_json"),
+        (whole + "," + whole, "invalid_json"),
+        (whole + "]", "invalid_json"),
+        (whole.replace("{", '{"Hour": 1, "Hour": 2, ', 1), "invalid_json"),
+    ]
+    named = _msg(**{"Intersection Name": 'exit: NaN, "north"'}).replace("{", '{"Tags": NaN, ', 1)
+    got = rm.decode_messages(_messages(spark, [*[text for text, _ in cases], named])).orderBy("offset").collect()
+    assert [r.reason for r in got] == [*[reason for _, reason in cases], None]
+    assert got[-1].intersection_name == 'exit: NaN, "north"'
+
+
+def test_a_repeated_batch_is_published_once(spark):
+    from tessera.sources.topic_sink import FileTopicSink
+
+    sink = FileTopicSink(new_job_folder(spark, "topic-test"))
+    rows = spark.createDataFrame([("a", "1"), (None, "2")], "key string, value string")
+    for batch in (0, 1, 1, None):
+        sink.publish(rows, "readings", batch)
+    assert sorted(str(r.batch_id) for r in sink.read(spark, "readings").collect()) == ["0", "0", "1", "1", "None", "None"]

@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.plans import stream_queries as sq
 from tessera.plans import traffic_queries as tq
 from tessera.plans.workspace import new_job_folder
+from tessera.sources.metric_store import MetricStore
 from tessera.sources.topic_sink import FileTopicSink
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
 from tests.oracle import rows_of_spark
@@ -62,3 +64,25 @@ def test_split_batches_and_restart_give_the_batch_result(spark, odd_dir):
 def test_stream_quarantine_and_final_availability(spark, odd_dir):
     _same(sq.stream_rejected_readings(spark, odd_dir), tq.rejected_readings(spark, odd_dir))
     _same(sq.stream_availability_full_day(spark, odd_dir), tq.availability_full_day(spark, odd_dir))
+
+
+def test_a_failed_batch_is_repaired_by_its_replay(spark, odd_dir, monkeypatch):
+    root = new_job_folder(spark, "stream-failure-test")
+    paths = StreamPaths(store=f"{root}/store", checkpoints=f"{root}/ck")
+    source = lambda: file_message_stream(spark, odd_dir, "reading_messages.parquet")
+    write = MetricStore.upsert_by_date
+    for table in ("daily_peak_metrics", "sensor_availability_metrics"):
+        def fail(self, name, *args, **kwargs):
+            if name == table:
+                raise OSError("made up for the test")
+            write(self, name, *args, **kwargs)
+
+        monkeypatch.setattr(MetricStore, "upsert_by_date", fail)
+        with pytest.raises(StreamingQueryException):
+            TrafficStreamJob(spark, paths).run_available(source())
+    monkeypatch.undo()
+    job = TrafficStreamJob(spark, paths)
+    job.run_available(source())
+    _same(job.hourly(), tq.hourly_sensor_metrics(spark, odd_dir))
+    _same(job.daily(), tq.daily_peak_metrics(spark, odd_dir))
+    _same(job.availability(), tq.availability_elapsed(spark, odd_dir))
