@@ -4,7 +4,10 @@ Two shingle sets of similar size that are similar enough differ in at most
 ``k`` elements. Split the domain of shingles by hash into ``k + 1`` parts: at
 least one part then holds the same elements of both, so the hash of what a
 set has in each part is a signature, and every pair to be found shares one.
-More parts allow the emptiest to be left out, which unrelated sets would share.
+More parts allow those to be left out that unrelated sets would share: the
+emptiest, and those that hold only shingles found in many texts, as a passage
+that is quoted often has them. Which shingles are common is counted on a
+sample; it decides how many unrelated sets meet, never which links are found.
 ``k`` depends on the sizes, so sizes fall into bands, and a set near the lower
 end of the next band signs for that band too.
 
@@ -33,6 +36,11 @@ from tessera.llm.text import SPACED, byte_views, mix, settled, shingles, word_ha
 _BAND = 1.5
 #: Shingles of a block of a group, about; a task holds two blocks.
 _BLOCK_SHINGLES = 1_000_000
+#: Sets on which common shingles are counted, about; how many of them must hold
+#: one, and how many such shingles are kept.
+_SAMPLE, _OFTEN, _MOST_COMMON = 10_000, 10, 100_000
+#: A shingle that is not common weighs more than all common ones of a part.
+_RARE = 1 << 20
 
 
 def differing(size: float, percent: int) -> int:
@@ -41,16 +49,20 @@ def differing(size: float, percent: int) -> int:
     return int(2 * size * (100 - percent) / (100 + percent) + 1e-9)
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set of element hashes.
+def signatures(elements: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
+    """Signatures of a set of element hashes; ``common`` has, in order, those
+    that many sets hold, and must be the same for all sets.
 
     The domain has half as many parts again as ``k + 1``, so of the parts that
     two similar sets have in common, more are left than there are spare ones.
     A set may thus leave out as many parts as are spare, and leaves out those
-    that hold least and say little: all with up to as many elements as leaves
-    enough. Both sets do so alike, since a common part holds the same.
+    that weigh least and say little. Both sets do so alike, since a part that
+    they have in common weighs the same in both.
     """
     size = len(elements)
+    weight = np.full(size, _RARE)
+    if common is not None and len(common):
+        weight[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements] = 1
     band = int(math.log(size) / math.log(_BAND) + 1e-9)
     found = []
     for b in (band, band + 1):
@@ -62,9 +74,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         part = ((elements >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         total = np.zeros(parts, np.uint64)
         np.add.at(total, part, mix(elements))
-        held = np.bincount(part, minlength=parts)
-        fewer = np.cumsum(np.bincount(held))  # parts with up to so many elements
-        kept = held >= np.searchsorted(fewer, parts - needed, side="right")
+        held = np.bincount(part, weight, minlength=parts)
+        kept = held >= np.partition(held, parts - needed)[parts - needed]
         sign = mix(total + np.uint64(b * 1_000_003) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         found.append(sign[kept])
     return np.concatenate(found)
@@ -90,7 +101,26 @@ def _contents(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return contents
 
 
-def _signs(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shingles(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in byte_views(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(_elements(text, width).view(np.int64))], ["element"])
+
+    return each
+
+
+def _common_shingles(named: DataFrame, plain: DataFrame, width: int) -> np.ndarray:
+    """Shingles that many of a sample of different sets hold, in order."""
+    part = min(1.0, _SAMPLE / max(1, plain.count()))
+    chosen = (plain.where("content is not null").where(F.pmod("content", F.lit(1 << 30)) < int(part * (1 << 30)))
+              .groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    found = (named.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(_shingles(width), "element long")
+             .groupBy("element").count().where(F.col("count") >= _OFTEN).orderBy(F.desc("count"), "element").limit(_MOST_COMMON))
+    return np.sort(np.array([r.element for r in found.select("element").collect()], np.int64).view(np.uint64))
+
+
+def _signs(width: int, percent: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def batch_of(keys: list[int], signs: list[np.ndarray]) -> pa.RecordBatch:
         content = np.repeat(np.array(keys, np.int64), [len(s) for s in signs])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(signs).view(np.int64)), pa.array(content)], ["sign", "content"])
@@ -106,7 +136,7 @@ def _signs(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     continue
                 seen.add(key)
                 keys.append(key)
-                signs.append(signatures(elements, percent))
+                signs.append(signatures(elements, percent, common))
                 held += len(signs[-1])
                 if held > 500_000:
                     yield batch_of(keys, signs)
@@ -169,16 +199,13 @@ def _link_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``
     (distinct shingles of ``width`` white-space separated words, A-Z
     lower-cased) and ``component_id``, the smallest ``doc_id`` reachable by
     links. Documents are linked when their sets share at least ``percent`` of
     their union.
 
-    Signatures get weaker as ``percent`` falls: below 85, texts that share long
-    passages begin to form large groups, and all of a group is compared.
-
     A shorter document is one shingle; without words or text it has none and
     keeps its own id. Equal sets count as linked; repeated rows stay; a row
     without an id is linked with nothing. Other columns are ignored. Shingles and sets are compared by 64-bit hashes.
@@ -190,7 +217,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85) -> DataF
                     .withColumn("content", F.expr("if(doc_id is null, null, content)")))
 
     # Each set is paired with the first of those that share a signature.
-    signed = named.select("text").mapInArrow(_signs(width, percent), "sign long, content long")
+    common = _common_shingles(named, plain, width)
+    signed = named.select("text").mapInArrow(_signs(width, percent, common), "sign long, content long")
     first = F.first("content").over(Window.partitionBy("sign").orderBy("content"))
     groups = components(signed.select(F.col("content").alias("a"), first.alias("b")))
 

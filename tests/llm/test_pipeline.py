@@ -11,3 +11,9 @@ def test_stages_on_the_odd_tables(spark, odd_dir):
     assert kept.columns == docs.columns
     assert kept.count() == docs.where(r"text rlike '\\p{L}'").count()
     assert kept.where("lang is null").count() == 0
+
+
+def test_copies_from_four_fifths_are_dropped(spark, docs_of):
+    text = lambda word, new: " ".join([*[f"{word}{k}" for k in range(104 - new)], *[f"new{word}{k}" for k in range(new)]])
+    docs = docs_of([(1, text("a", 0)), (2, text("a", 11)), (3, text("b", 0)), (4, text("b", 12))])  # 89 of 111 shingles, 88 of 112
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()} == {1, 3, 4}
