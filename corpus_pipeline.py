@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contaminated, find_benchmark_passages
 from tessera.llm.languages import identify_languages, train_languages
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import without_copies
 from tessera.llm.packing import cut_documents, place_pieces
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.secrets import redact_secrets
@@ -33,16 +33,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies
-    (80 in 100 of their five-word shingles in common)."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    (80 in 100 of their five-word shingles in common), and all without an id."""
+    return without_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in a benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    bad = found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    # Texts are told apart by their hash, as ids may be missing or shared.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_benchmark_passages(texts, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    bad = found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select(F.col("doc_id").alias("bad")).distinct()
+    return docs.join(bad, F.xxhash64("text") == F.col("bad"), "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

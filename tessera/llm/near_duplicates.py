@@ -96,7 +96,8 @@ def _contents(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             sets = ((len(e), _content(e)) for e in (_elements(t, width) for t in byte_views(batch.column(1))))
             sizes, keys = zip(*sets) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "content"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), batch.column(2)],
+                ["doc_id", "n_shingles", "content", "version"])
 
     return contents
 
@@ -199,21 +200,14 @@ def _link_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``
-    (distinct shingles of ``width`` white-space separated words, A-Z
-    lower-cased) and ``component_id``, the smallest ``doc_id`` reachable by
-    links. Documents are linked when their sets share at least ``percent`` of
-    their union.
-
-    A shorter document is one shingle; without words or text it has none and
-    keeps its own id. Equal sets count as linked; repeated rows stay; a row
-    without an id is linked with nothing. Other columns are ignored. Shingles and sets are compared by 64-bit hashes.
-    """
+def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``version`` (a hash of the text) and
+    ``class`` of every row; linked rows have the same class, those without an
+    id or a shingle none."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     named = docs.where("doc_id is not null")
-    plain = settled(docs.mapInArrow(_contents(width), f"doc_id {kind}, n_shingles long, content long")
+    plain = settled(docs.mapInArrow(_contents(width), f"doc_id {kind}, n_shingles long, content long, version long")
                     .withColumn("content", F.expr("if(doc_id is null, null, content)")))
 
     # Each set is paired with the first of those that share a signature.
@@ -237,6 +231,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = dealt.join(sets, "content").groupBy("component", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")
 
     linked = components(links).withColumnRenamed("node", "content")
-    classed = plain.join(linked, "content", "left").withColumn("class", F.coalesce("component", "content"))
+    return plain.join(linked, "content", "left").select("doc_id", "n_shingles", "version", F.coalesce("component", "content").alias("class"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``
+    (distinct shingles of ``width`` white-space separated words, A-Z
+    lower-cased) and ``component_id``, the smallest ``doc_id`` reachable by
+    links. Documents are linked when their sets share at least ``percent`` of
+    their union.
+
+    A shorter document is one shingle; without words or text it has none and
+    keeps its own id. Equal sets count as linked; repeated rows stay; a row
+    without an id is linked with nothing. Other columns are ignored. Shingles and sets are compared by 64-bit hashes.
+    """
+    classed = _classes(docs, width, percent)
     least = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return classed.join(least, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any others) with one document of
+    each group that ``near_duplicates`` links: the one with the smallest id.
+
+    Different texts with the same id are different documents. A row with the
+    id and text of another is dropped; rows without an id all stay.
+    """
+    alone = lambda c: F.when(F.col("class").isNull(), F.col(c))
+    kept = (_classes(docs, width, percent).where("doc_id is not null").groupBy("class", alone("doc_id"), alone("version"))
+            .agg(F.min(F.struct("doc_id", "version")).alias("kept")).select("kept.*"))
+    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.join(kept, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"]).select("row.*")
+    return rows.unionAll(docs.where("doc_id is null"))

@@ -86,9 +86,12 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFr
     """``docs`` with every live-looking credential in ``text`` replaced by
     ``mark``; widely copied examples and all other rows and columns stay as
     they are. Options are those of ``find_secrets``."""
-    live = (find_secrets(docs, **options).select("doc_id", F.explode("secrets").alias("s")).where("s.live and doc_id is not null")
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set("s.value"), lambda a, b: F.length(b) - F.length(a)).alias("values")))
-    whole = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = whole.join(live, "doc_id", "left")
+    # Equal texts hold the same credentials; ids may be missing or shared.
+    version = F.xxhash64("text").alias("version")
+    live = (find_secrets(docs.withColumn("doc_id", F.struct("doc_id", version)), **options)
+            .select("doc_id.version", F.explode("secrets").alias("s")).where("s.live")
+            .groupBy("version").agg(F.array_sort(F.collect_set("s.value"), lambda a, b: F.length(b) - F.length(a)).alias("values")))
+    whole = docs.select(version, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = whole.join(live, "version", "left")
     clean = F.aggregate(F.coalesce("values", F.array().cast("array<string>")), F.col("row.text"), lambda t, v: F.replace(t, v, F.lit(mark)))
     return joined.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

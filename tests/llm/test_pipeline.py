@@ -17,3 +17,21 @@ def test_copies_from_four_fifths_are_dropped(spark, docs_of):
     text = lambda word, new: " ".join([*[f"{word}{k}" for k in range(104 - new)], *[f"new{word}{k}" for k in range(new)]])
     docs = docs_of([(1, text("a", 0)), (2, text("a", 11)), (3, text("b", 0)), (4, text("b", 12))])  # 89 of 111 shingles, 88 of 112
     assert {r.doc_id for r in corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()} == {1, 3, 4}
+
+
+def test_copies_stage_keeps_rows_without_id_and_texts_that_share_one(spark, docs_of):
+    rows = [(None, "no id here"), (None, "nor has this one"), (1, "one text"), (1, "quite another text"), (1, "one text"), (2, "one text"), (3, None), (3, None), (4, "")]
+    docs = docs_of(rows)
+    kept = corpus_pipeline.keep_one_of_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([*rows[:4], (3, None), (4, "")], key=str)
+
+
+def test_rows_without_id_are_cleaned_too(spark, docs_of, tmp_path):
+    passage = " ".join(f"item{k}" for k in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # The credential is made up for the test.
+    docs = docs_of([(None, passage), (None, "password=hunter2hunter2"), (5, "clean"), (5, passage)])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in corpus_pipeline.hide_secrets(spark, kept, str(tmp_path)).collect()) == ["clean", "password=[SECRET]"]
