@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 #: Elements that never hold the page's text.
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "script", "style",
           "noscript", "template", "iframe", "object", "svg", "math", "head", "title"}
-#: Words of a class, id or role that say the same.
+#: Of these, the ones that may also be wrapped around the whole page.
+_WRAPPERS = {"form", "header"}
+#: A class, id or role that says the same.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav|navbar|navigation|"
-    r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav|navbar|navigation|"
+    r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)", re.I)
 _ARTICLE = {"article", "main"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -39,19 +41,23 @@ _CLOSED_BY = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
 class _Lines(HTMLParser):
-    """The text lines of a page and whether each is part of its article."""
+    """The text lines of a page and whether each is part of its article.
+
+    An element that seems to be an aside, but turns out to hold the article, is
+    none. Text in such elements is therefore kept with them until the end."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # element, aside, article
-        self.text: list[str] = []
+        self.lines: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []
+        self.open: list[tuple[str, bool, tuple[int, ...], bool]] = [("", False, (), False)]  # element, aside, seeming asides, article
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.seeming = 0
+        self.wrappers: set[int] = set()  # seeming asides that hold an article
 
     def end_line(self) -> None:
-        line = " ".join("".join(self.text).split())
-        if line:
-            self.lines.append((line, self.open[-1][2]))
-        self.text = []
+        if self.text:
+            self.lines.append((self.text, self.open[-1][3]))
+            self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -60,13 +66,19 @@ class _Lines(HTMLParser):
             return
         if tag in _CLOSED_BY and self.open[-1][0] == tag:
             self.open.pop()
-        _, aside, article = self.open[-1]
-        if not aside and tag not in ("html", "body"):
-            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        _, aside, seeming, article = self.open[-1]
+        if not aside and tag in _ARTICLE:
+            if not article:  # one within another is a comment or the like
+                self.wrappers.update(seeming)
+            article = True
+        elif not aside and tag not in ("html", "body"):
+            aside = tag in _ASIDE - _WRAPPERS or any(name == "hidden" for name, _ in attrs)
+            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).split()
             # An article's own header holds its title.
-            aside = tag in _ASIDE and not (tag == "header" and article) or bool(names and tag not in _ARTICLE and _ASIDE_NAMES.search(names)) \
-                or any(name == "hidden" for name, _ in attrs)
-        self.open.append((tag, aside, (article or tag in _ARTICLE) and not aside))
+            if tag in _WRAPPERS and not (tag == "header" and article) or any(map(_ASIDE_NAMES.fullmatch, names)):
+                self.seeming += 1
+                seeming = (*seeming, self.seeming)
+        self.open.append((tag, aside, seeming, article and not aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -78,7 +90,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.text.append(data)
+            self.text.append((data, self.open[-1][2]))
 
 
 def text_lines(html: str | None) -> list[tuple[str, bool]]:
@@ -87,7 +99,8 @@ def text_lines(html: str | None) -> list[tuple[str, bool]]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    lines = ((" ".join("".join(text for text, seeming in parts if parser.wrappers.issuperset(seeming)).split()), article) for parts, article in parser.lines)
+    return [(line, article) for line, article in lines if line]
 
 
 def _row(a: list[int], b: list[int]) -> list[int]:
