@@ -1,12 +1,15 @@
 """Extracts the main text of web pages by comparing pages of the same site.
 
 Each page is read as text lines, one for each block element. Within a host,
-pages are put in the order of their URL paths, and a page is aligned with the
-one before it (the first page with the one after it) by the longest common
-subsequence of their lines. Lines that both have, in the same order, are the
-site's and not the page's, and are deleted. Markup helps where it is clear:
-menus, forms, notices and the like are never text, and what a page marks as
-its article stays even if a neighbour repeats it.
+pages with different lines are put in the order of their URL paths, and each is
+aligned with the one before it (the first with the one after it) by the longest
+common subsequence of their lines. Lines that both have, in the same order, are
+the site's and not the page's, and are deleted. Pages with the same lines are
+aligned once, so copies do not hide what the site repeats.
+
+Markup is a check on that: menus, forms, notices and the like are never text,
+and if most of what a page marks as its article would be deleted, the other
+page is a version of the same article, which then stays.
 
 Pages are dealt out in runs of that order, so a host with a large share of
 all pages is the work of many tasks; the pages next to a run's ends are sent
@@ -23,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.text import settled
+
 #: Elements that never hold the page's text.
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "textarea", "script", "style",
           "noscript", "template", "iframe", "object", "svg", "math", "head", "title"}
@@ -139,42 +144,51 @@ def common_lines(a: list, b: list) -> list[int]:
     return sorted([*ends, *inner])
 
 
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's lines as one text, a 1 before those of its article and a 0
+    before others."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 500):
+            part = batch.slice(low, 500)
+            lines = ["\n".join(f"{article:d}{line}" for line, article in text_lines(html.as_py())) for html in part.column(3)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], part.column(4), pa.array(lines, pa.string())], ["page_id", "url", "host", "path", "lines"])
+
+
+def page_text(lines: list[str], neighbour: list[str] | None) -> str:
+    """What is left of marked ``lines`` without those of ``neighbour``."""
+    shared = set(common_lines(lines, neighbour)) if neighbour else set()
+    article = {k for k, line in enumerate(lines) if line[0] == "1"}
+    if 2 * sum(len(lines[k]) for k in article & shared) > sum(len(lines[k]) for k in article):
+        shared -= article
+    return " ".join(line[1:] for k, line in enumerate(lines) if k not in shared)
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of pages that come in the order of run, host and path. One page
     is held back, as its neighbour may be the next."""
-    held = None  # (run, host, page, url, lines, own) without a neighbour yet
+    held = None  # (run, host, version, lines) without a neighbour yet
     last = None
 
-    def text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-        loose = [k for k, (_, article) in enumerate(lines) if not article]
-        if len(loose) < len(lines):  # what is outside an article is not the text
-            drop = set(loose)
-        elif neighbour and neighbour != lines:
-            drop = set(common_lines([line for line, _ in lines], [line for line, _ in neighbour]))
-        else:
-            drop = set()
-        return " ".join(line for k, (line, _) in enumerate(lines) if k not in drop)
-
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        page, url, texts = zip(*rows) if rows else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(page, pa.int64()), pa.array(url, pa.string()), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+        host, version, texts = zip(*rows) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(version, pa.int64()), pa.array(texts, pa.string())], ["host", "version", "text"])
 
     for batch in batches:
         rows = []
-        for run, host, page, url, html, own in zip(*(column.to_pylist() for column in batch.columns)):
-            lines = text_lines(html)
+        for run, host, version, text, own in zip(*(column.to_pylist() for column in batch.columns)):
+            lines = text.split("\n") if text else []
             same = last is not None and last[:2] == (run, host)
             if held:
-                rows.append((*held[2:4], text(held[4], lines if held[:2] == (run, host) else None)))
+                rows.append((*held[1:3], page_text(held[3], lines if held[:2] == (run, host) else None)))
                 held = None
             if own and same:
-                rows.append((page, url, text(lines, last[2])))
+                rows.append((host, version, page_text(lines, last[2])))
             elif own:
-                held = (run, host, page, url, lines)
+                held = (run, host, version, lines)
             last = (run, host, lines)
         yield batch_of(rows)
     if held:
-        yield batch_of([(*held[2:4], text(held[4], None))])
+        yield batch_of([(*held[1:3], page_text(held[3], None))])
 
 
 def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
@@ -182,27 +196,30 @@ def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
     and ``text``, the page's main text: its lines, white space within a line
     as one space, joined by one space.
 
-    If a page marks an article, its text is what the article holds; otherwise
-    all lines that are neither in an element for other purposes nor shared
-    with the neighbouring page of the host. Null html is an empty page; pages
-    without a URL count as one host. Repeated rows stay, and a neighbour with the
-    very same lines tells nothing and deletes none. Other columns are ignored. ``runs`` is how many pieces the work is cut into.
+    These are all lines that are neither in an element for other purposes nor
+    shared with the nearest page of the host that has different lines; an
+    article of which that page has more than half stays whole. Null html is an
+    empty page; pages without a URL count as one host. Repeated rows stay.
+    Other columns are ignored. ``runs`` is how many pieces the work is cut into.
     """
     spark = pages.sparkSession
     runs = runs or int(spark.conf.get("spark.sql.shuffle.partitions"))
     address = F.lower(F.coalesce("url", F.lit("")))
     host = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_replace(address, r"^(?:[a-z][a-z0-9+.-]*:)?//[^/?#]*", "")
-    key = F.struct(host.alias("host"), path.alias("path"), F.coalesce("page_id", F.lit(-1)).alias("page"))
+    parsed = settled(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html", path.alias("path"))
+                     .mapInArrow(_parse, "page_id long, url string, host string, path string, lines string")
+                     .withColumn("version", F.xxhash64("lines")))
+    different = settled(parsed.groupBy("host", "version").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
+                        .select(F.struct("host", "path", "version").alias("key"), "lines"))
     # The first and last key of each run, from the addresses alone.
-    ends = (pages.select(key.alias("key")).repartitionByRange(runs, "key").groupBy(F.spark_partition_id().alias("run"))
+    ends = (different.select("key").repartitionByRange(runs, "key").groupBy(F.spark_partition_id().alias("run"))
             .agg(F.min("key").alias("first"), F.max("key").alias("last")).orderBy("first").collect())
     if not ends:
-        return pages.select(F.col("page_id").cast("long"), "url", F.lit("").alias("text")).limit(0)
-    literal = lambda k: F.struct(F.lit(k["host"]).alias("host"), F.lit(k["path"]).alias("path"), F.lit(k["page"]).cast("long").alias("page"))
+        return parsed.select("page_id", "url", F.lit("").alias("text"))
+    literal = lambda k: F.struct(F.lit(k["host"]).alias("host"), F.lit(k["path"]).alias("path"), F.lit(k["version"]).cast("long").alias("version"))
     starts = F.array(*[literal(e["first"]) for e in ends])
-    run = F.size(F.filter(starts, lambda s: s <= F.col("key"))) - 1
-    keyed = pages.select(key.alias("key"), F.col("page_id").cast("long").alias("page_id"), "url", "html").withColumn("run", run)
+    keyed = different.withColumn("run", F.size(F.filter(starts, lambda s: s <= F.col("key"))) - 1)
     # A run's last page is also sent to the next run, its first to the one before.
     lasts = F.array(*[literal(e["last"]) for e in ends])
     targets = F.array_compact(F.array(
@@ -210,4 +227,5 @@ def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
         F.when(F.array_contains(starts, F.col("key")) & (F.col("run") > 0), F.col("run") - 1)))
     dealt = (keyed.withColumn("target", F.explode(targets)).withColumn("own", F.col("target") == F.col("run"))
              .repartition(len(ends), "target").sortWithinPartitions("target", "key"))
-    return dealt.select("target", "key.host", "page_id", "url", "html", "own").mapInArrow(_texts, "page_id long, url string, text string")
+    texts = dealt.select("target", "key.host", "key.version", "lines", "own").mapInArrow(_texts, "host string, version long, text string")
+    return parsed.select("page_id", "url", "host", "version").join(texts, ["host", "version"]).select("page_id", "url", "text")

@@ -2,7 +2,27 @@
 
 from __future__ import annotations
 
-from tessera.llm.pages import text_lines
+from tessera.llm.pages import main_texts, text_lines
+
+
+def texts(spark, pages):
+    rows = [(k, f"http://site.example/{k:03}", html) for k, html in enumerate(pages)]
+    return [r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"), runs=3).orderBy("page_id").collect()]
+
+
+def test_lines_of_the_site_go_and_text_outside_an_article_stays(spark):
+    page = lambda k: f"<p>Site name</p><article><p>Teaser {k}</p><p>Notice</p></article><p>Long story {k}</p>"
+    assert texts(spark, [page(k) for k in range(5)]) == [f"Teaser {k} Long story {k}" for k in range(5)]
+
+
+def test_copied_pages_lose_what_the_site_repeats(spark):
+    page = lambda k: f"<p>Site name</p><p>Story {k}</p><p>Imprint</p>"
+    assert texts(spark, [page(1)] * 12 + [page(2), None]) == ["Story 1"] * 12 + ["Story 2", ""]
+
+
+def test_a_version_of_an_article_does_not_delete_it(spark):
+    page = lambda k: f"<p>Site name</p><article><p>A long paragraph that both have</p><p>Edit {k}</p></article>"
+    assert texts(spark, [page(1), page(2)]) == [f"A long paragraph that both have Edit {k}" for k in (1, 2)]
 
 
 def test_only_whole_names_mark_an_aside():
