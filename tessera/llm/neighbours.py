@@ -101,10 +101,13 @@ def _compare(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if queries.num_rows and vectors.num_rows:
             ids, own = vectors.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
             order = np.argsort(ids, kind="stable")
-            ids, stored = ids[order], _unit(_matrix(vectors.column("vector").combine_chunks()))[order]
+            stored = _unit(_matrix(vectors.column("vector").combine_chunks()))[order]
+            ids, first = np.unique(ids[order], return_index=True)
             asked = _unit(_matrix(queries.column("vector").combine_chunks()))
             for low in range(0, len(own), 512):
                 score = asked[low : low + 512] @ stored.T
+                if len(ids) < len(stored):  # repeated rows count once
+                    score = np.maximum.reduceat(score, first, axis=1)
                 score[own[low : low + 512, None] == ids] = -np.inf
                 best = np.argsort(-score, axis=1, kind="stable")[:, :k]
                 for row, at in enumerate(best):

@@ -18,3 +18,10 @@ def test_searching_every_list_finds_the_nearest(spark):
     expected = {(q, r + 1): int(v) for q in range(0, 300, 50) for r, v in enumerate(np.argsort(-cosine[q])[:5])}
     assert {(r.query_id, r.rank): r.vec_id for r in found} == expected
     assert all(abs(r.score - cosine[r.query_id, r.vec_id]) < 1e-12 for r in found)
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(k, [1.0, k / 10]) for k in range(8)]
+    vectors = spark.createDataFrame(rows + [rows[1]] * 9, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
