@@ -5,7 +5,9 @@ templates have the same run. A match votes for the diagonal "document place
 minus template place", which is where the template would begin. A phrase
 stands word for word where its diagonal has all its votes. A longer notice may
 have words added or missing, which shifts the diagonal a little, so votes of
-neighbouring diagonals are put together before they are counted.
+neighbouring diagonals are put together. Where these stand for enough of the
+template, the words are then compared with it in order, and only what follows
+the template counts.
 
 The templates are a fixed list, so their side of the join is small; a
 document's runs stream through it and only matches are shuffled.
@@ -77,6 +79,26 @@ def _runs() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     return runs_of
 
 
+def follow_template(matches: list[tuple[int, int]] | None) -> tuple[int, int, int] | None:
+    """(start, last, runs) of the longest part of a document that follows a
+    template, from (document place, template place) of equal runs. From one run
+    to the next both places grow, by amounts that differ by at most the slack."""
+    if not matches:
+        return None
+    chains: list[tuple[int, int, int, int]] = []  # runs, where the template would begin, place, template place
+    longest = 1 + max(at for _, at in matches) + _SLACK
+    low = 0
+    best = (0, 0, 0, 0)
+    for place, at in sorted(matches):
+        while low < len(chains) and chains[low][2] < place - longest:
+            low += 1
+        before = [c for c in chains[low:] if c[2] < place and c[3] < at and abs((place - at) - (c[2] - c[3])) <= _SLACK]
+        runs, start = max(((c[0], c[1]) for c in before), default=(0, place - at))
+        chains.append((runs + 1, start, place, at))
+        best = max(best, chains[-1], key=lambda c: c[0])
+    return best[1], best[2], best[0]
+
+
 def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``n_words`` and
     ``places``, an array by ``first`` of ``first`` and ``last`` (start and end
@@ -100,14 +122,20 @@ def find_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     sent = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         _runs(), f"row long, doc_id {kind}, place long, run long")
     votes = (sent.join(F.broadcast(known), "run").groupBy("row", "doc_id", "template", "runs", "label", "exact", (F.col("place") - F.col("at")).alias("start"))
-             .agg(F.count_distinct("at").alias("votes"), F.max("place").alias("last")))
+             .agg(F.count_distinct("at").alias("votes"), F.max("place").alias("last"),
+                  F.collect_list(F.when(~F.col("exact") & (F.col("template") >= 0), F.struct("place", "at"))).alias("matches")))
     by_start = Window.partitionBy("row", "template").orderBy("start")
     apart = F.coalesce((F.col("start") - F.lag("start").over(by_start) > _SLACK) | F.col("exact"), F.lit(True))
     merged = (votes.withColumn("apart", apart.cast("int"))
               .withColumn("span", F.sum("apart").over(by_start))
               .groupBy("row", "doc_id", "template", "runs", "label", "exact", "span")
-              .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("last").alias("last"))
-              .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs"))))
+              .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("last").alias("last"), F.flatten(F.collect_list("matches")).alias("matches")))
+    enough = F.size(F.array_distinct("matches.at")) >= _SHARE * F.col("runs")
+    followed = F.udf(lambda matches: follow_template(matches), "start long, last long, votes long")(F.when(enough, F.col("matches")))
+    merged = (merged.withColumn("followed", followed)
+              .select("row", "doc_id", "template", "runs", "label", "exact", *[F.coalesce(f"followed.{c}", c).alias(c) for c in ("start", "last")],
+                      F.when(F.col("exact") | (F.col("template") < 0), F.col("votes")).otherwise(F.coalesce("followed.votes", F.lit(0))).alias("votes"))
+              .withColumn("share", F.col("votes") / F.col("runs")))
     found = (F.col("template") >= 0) & F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(F.col("share") >= _SHARE)
     place = F.struct(F.greatest("start", F.lit(0)).alias("first"), (F.col("last") + K - 1).alias("last"), "label", "exact", "share")
     return merged.groupBy("row", "doc_id").agg(
