@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contaminated, find_benchmark_passages
+from tessera.llm.infilling import fill_in_middle, restored
 from tessera.llm.languages import identify_languages, train_languages
 from tessera.llm.learning import fold
 from tessera.llm.licenses import find_licenses
+from tessera.llm.manifest import build_manifest, fold_path, path_hash, row_hash
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest_neighbours
 from tessera.llm.packing import cut_documents, place_pieces
 from tessera.llm.pages import main_texts
+from tessera.llm.pieces import decode_pieces, encode_pieces
 from tessera.llm.quality import score_quality, train_quality
 from tessera.llm.secrets import find_secrets
 from tessera.llm.toxicity import score_toxicity, train_toxicity
@@ -124,3 +127,35 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(k) for k in kinds], F.sha2(spans(base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's subword pieces, end id included, and of
+    the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    pieces = decode_pieces(encode_pieces(_read(spark, tables_dir, "documents"), model), model)
+    return pieces.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's hash, the roots above it and its proof, and whether a
+    copy still leads to the root: one in which every other document lost its
+    line breaks."""
+    docs = _read(spark, tables_dir, "documents")
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    written = lambda text: row_hash([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    leaves = docs.select("doc_id", "source", written(F.col("text")).alias("leaf"), written(text).alias("copy"))
+    return build_manifest(leaves).withColumn("folded_root", fold_path(F.col("copy"), F.col("path"))).select(
+        "doc_id", "leaf", "subroot", "root", path_hash(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def infilling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document was rearranged to fill in its middle, with checksums
+    of the result and of the text restored from it."""
+    found = fill_in_middle(_read(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
