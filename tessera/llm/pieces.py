@@ -4,12 +4,14 @@ them.
 A word starts as single characters. An agenda holds its adjacent pairs that
 together are a piece of the vocabulary, in the order of their scores; the best
 pair becomes one symbol, which makes new pairs with its neighbours, until none
-is left. Pairs whose symbols have changed since are passed over.
+is left.
 
 No piece reaches from letters into other signs or past a space mark, so a text
-is cut there and each distinct word is merged once. Words that are new in an
-Arrow batch are encoded by the sentencepiece library as well, and must come
-out alike.
+is cut there and each distinct word is merged once. The new words of an Arrow
+batch are merged side by side: their pairs lie in one array, and every step
+takes the best pair of each word. Long words have a heap of their own. All new
+words are encoded by the sentencepiece library as well, and must come out
+alike.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -35,29 +38,41 @@ _LETTERS = r"[^\W\d_²]++"
 #: Space marks with the letters, or with the other signs, after them.
 _WORD = re.compile(rf"{_SPACE}*+(?:{_LETTERS}|(?:[^\w{_SPACE}]|[\d_²])++)|{_SPACE}++")
 #: Words that a worker remembers before it starts afresh, and the longest of them.
-_KNOWN_WORDS, _LONGEST = 500_000, 200
-#: Bytes of ids in an Arrow batch, about.
-_BATCH = 8_000_000
+_KNOWN_WORDS, _LONGEST = 800_000, 100
+#: Characters that are encoded together, about.
+_BATCH = 4_000_000
+#: Place in the agenda of a pair that is no piece.
+_NEVER = 1 << 30
 
 
 class PieceIds(dict):
-    """Ids of words as 32-bit numbers in bytes, each merged when first asked for."""
+    """Ids of words as 32-bit numbers in bytes. ``learn`` adds words."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
-        lib, ids = self.library, range(self.library.get_piece_size())
-        self.bytes = [k for k in ids if lib.is_byte(k)]
-        plain = [k for k in ids if not (lib.is_byte(k) or lib.is_control(k) or lib.is_unknown(k) or lib.is_unused(k))]
+        lib, every = self.library, range(self.library.get_piece_size())
+        self.bytes = [k for k in every if lib.is_byte(k)]
+        plain = [k for k in every if not (lib.is_byte(k) or lib.is_control(k) or lib.is_unknown(k) or lib.is_unused(k))]
         self.ids = {lib.id_to_piece(k): k for k in plain}
         self.scores = {piece: -lib.get_score(k) for piece, k in self.ids.items()}
         if len(self.bytes) != 256:
             raise ValueError(f"{path} has no pieces for single bytes")
         self.cut = _WORD.findall if all(map(_WORD.fullmatch, self.ids)) else lambda text: [text] if text else []
-        self.new: list[str] = []
-
-    def merge(self, word: str) -> list[int]:
+        # Symbols are numbered: 0 for what is in no piece, and between words.
+        number = {symbol: k for k, symbol in enumerate(["", *sorted({*self.ids, *"".join(self.ids)})])}
+        self.id_of = np.array([self.ids.get(symbol, -1) for symbol in number], np.int32)
+        self.of_char = np.zeros(0x110000, np.int64)
+        for symbol, k in number.items():
+            if len(symbol) == 1:
+                self.of_char[ord(symbol)] = k
+        order = {score: k for k, score in enumerate(sorted(set(self.scores.values())))}
+        pairs = sorted((number[p[:k]] << 32 | number[p[k:]], order[self.scores[p]], number[p])
+                       for p in self.ids for k in range(1, len(p)) if p[:k] in number and p[k:] in number)
+        self.pairs, self.order, self.joined = np.array([*pairs, (1 << 62, _NEVER, 0)], np.int64).T.copy()
+
+    def merge(self, word: str) -> bytes:
         """Ids of the pieces that ``word``, with marks for spaces, ends as."""
         parts, end, scores = list(word), len(word), self.scores
         before, after = list(range(-1, end)), list(range(1, end + 2))
@@ -80,31 +95,72 @@ class PieceIds(dict):
         ids = []
         for part in filter(None, parts):
             ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
-        return ids
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.merge(word)).tobytes()
-        self.new.append(word)
-        if len(word) <= _LONGEST:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.cut(self.library.normalize(text))))
-
-    def check_new(self) -> None:
-        """Compare the words merged since the last call with the library."""
+        return array("i", ids).tobytes()
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place in the agenda and joint symbol of pairs."""
+        key = left << 32 | right
+        at = np.searchsorted(self.pairs, key)
+        known = self.pairs[at] == key
+        return np.where(known, self.order[at], _NEVER), np.where(known, self.joined[at], 0)
+
+    def merge_all(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each of ``words`` and its ids, as by ``merge``, in any order."""
+        # Behind each word stands a 0, which pairs with nothing.
+        symbol = self.of_char[np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32)]
+        lengths = np.array([len(w) + 1 for w in words], np.int64)
+        symbol[np.cumsum(lengths) - 1] = 0
+        order, joined = self._pairs(symbol, np.append(symbol[1:], 0))
+        active = np.arange(len(words))
+        while len(active):
+            first = np.cumsum(lengths) - lengths
+            best = np.minimum.reduceat(order << 32 | np.arange(len(order)), first)
+            left, merging = best & 0xFFFFFFFF, best >> 32 < _NEVER
+            if not merging.all():
+                ids = self.id_of[symbol]
+                ids[first + lengths - 1] = 0
+                plain, ids = np.minimum.reduceat(ids, first) >= 0, ids.tobytes()
+                done = (a[~merging].tolist() for a in (active, 4 * first, 4 * (first + lengths - 1), plain))
+                for k, begin, end, known in zip(*done):
+                    yield words[k], ids[begin:end] if known else self.merge(words[k])
+                stay = np.repeat(merging, lengths)
+                left = (np.cumsum(stay) - 1)[left[merging]]
+                symbol, order, joined = symbol[stay], order[stay], joined[stay]
+                active, lengths = active[merging], lengths[merging]
+            stay = np.ones(len(symbol), bool)
+            stay[left + 1] = False
+            symbol[left] = joined[left]
+            symbol, order, joined = symbol[stay], order[stay], joined[stay]
+            lengths = lengths - 1
+            left -= np.arange(len(left))
+            changed = np.concatenate([left, left[left > 0] - 1])
+            order[changed], joined[changed] = self._pairs(symbol[changed], symbol[changed + 1])
+
+    def learn(self, words: list[str]) -> None:
+        """Add ``words``, and compare them with the library."""
+        self.update(self.merge_all([w for w in words if len(w) <= _LONGEST]))
+        self.update((w, self.merge(w)) for w in words if len(w) > _LONGEST)
         # The library puts a space before a text, so each word is encoded behind
         # a sign that it cannot merge with.
-        leads = ["\n" if re.match(_LETTERS, word) else "a" for word in self.new]
+        leads = ["\n" if word[0].isalpha() else "a" for word in words]
         skip = {lead: len(self.library.encode(lead)) for lead in set(leads)}
-        texts = [lead + word.replace(_SPACE, " ") for lead, word in zip(leads, self.new)]
-        for word, lead, ids in zip(self.new, leads, self.library.encode(texts, num_threads=1)):
-            if array("i", ids[skip[lead] :]).tobytes() != (self.get(word) or array("i", self.merge(word)).tobytes()):
+        texts = [lead + word.replace(_SPACE, " ") for lead, word in zip(leads, words)]
+        for word, lead, ids in zip(words, leads, self.library.encode(texts, num_threads=1)):
+            if array("i", ids[skip[lead] :]).tobytes() != self[word]:
                 raise ValueError(f"pieces of {word!r} differ from those of the sentencepiece library")
-        self.new.clear()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
         if len(self) > _KNOWN_WORDS:
             self.clear()
+        cut = [self.cut(self.library.normalize(text)) for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self))
+        self.learn(new)
+        found = [b"".join(map(self.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > _LONGEST:
+                del self[word]
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -113,35 +169,38 @@ def _piece_ids(path: str) -> PieceIds:
     return PieceIds(path)
 
 
-def _encode(model: str, end: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode(model: str, end: bool, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _piece_ids(model)
         last = array("i", [words.library.eos_id()] if end else []).tobytes()
         for batch in batches:
-            found, held, row = [], 0, 0
+            texts, held, row = [], 0, 0
             for at, text in enumerate(batch.column(1), 1):
-                found.append(words.encode(text.as_py() or "") + last)
-                held += len(found[-1])
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
                 if held > _BATCH or at == batch.num_rows:
-                    words.check_new()
+                    found = [ids + last for ids in words.encode(texts)]
                     offsets = np.cumsum([0, *map(len, found)]) // 4
                     ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, at - row), ids], ["doc_id", "ids"])
-                    found, held, row = [], 0, at
+                    decoded = [pa.array([words.library.decode(memoryview(f).cast("i").tolist()) for f in found], pa.string())] if with_text else []
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, at - row), ids, *decoded], ["doc_id", "ids", "text"][: 2 + with_text])
+                    texts, held, row = [], 0, at
 
     return encode
 
 
-def encode_pieces(docs: DataFrame, model: str, end: bool = True) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, end: bool = True, with_text: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs`` (doc_id, text): the ids
     that the sentencepiece library gives the whole text, with its end id if
-    ``end``. Null text is empty. Repeated rows stay; other columns are ignored.
+    ``end``. ``with_text`` adds the ``text`` that they decode to. Null text is
+    empty. Repeated rows stay; other columns are ignored.
 
     ``model`` is a SentencePiece model of the merge type with pieces for single
     bytes, in a file that every executor can read.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(_encode(os.fspath(model), end), f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        _encode(os.fspath(model), end, with_text), f"doc_id {kind}, ids array<int>" + ", text string" * with_text)
 
 
 def _decode(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

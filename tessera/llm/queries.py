@@ -24,7 +24,7 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.neighbours import nearest_neighbours
 from tessera.llm.packing import cut_documents, place_pieces
 from tessera.llm.pages import main_texts
-from tessera.llm.pieces import decode_pieces, encode_pieces
+from tessera.llm.pieces import encode_pieces
 from tessera.llm.quality import score_quality, train_quality
 from tessera.llm.secrets import find_secrets
 from tessera.llm.toxicity import score_toxicity, train_toxicity
@@ -132,8 +132,7 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's subword pieces, end id included, and of
     the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    pieces = decode_pieces(encode_pieces(_read(spark, tables_dir, "documents"), model), model)
+    pieces = encode_pieces(_read(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), with_text=True)
     return pieces.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -15,10 +15,11 @@ def test_random_texts_encode_as_in_the_library():
     choose = random.Random(3)
     pieces = [p.replace("▁", " ") for p in words.ids]
     signs = " \n\t▁  aAbéßñ.,!?019²½_-<>/\x00​﻿́漢字العप्र😀👩‍💻"
-    for _ in range(4000):
-        text = "".join(choose.choice(choose.choice((signs, pieces))) for _ in range(choose.randrange(25)))
-        assert memoryview(words.encode(text)).cast("i").tolist() == library.encode(text), text
-    words.check_new()
+    texts = ["".join(choose.choice(choose.choice((signs, pieces))) for _ in range(choose.randrange(25))) for _ in range(6000)]
+    for begin in range(0, len(texts), 500):
+        for text, ids in zip(texts[begin:], words.encode(texts[begin : begin + 500])):
+            assert memoryview(ids).cast("i").tolist() == library.encode(text), text
+    assert all(words.merge(word) == ids for word, ids in words.items())
 
 
 def test_whole_texts_odd_rows_and_round_trip(spark, docs_of, odd_docs):
@@ -29,6 +30,7 @@ def test_whole_texts_odd_rows_and_round_trip(spark, docs_of, odd_docs):
         expected = [(r.doc_id, library.encode(r.text or "", add_eos=True)) for r in docs.collect()]
         assert sorted(((r.doc_id, r.ids) for r in found), key=str) == sorted(expected, key=str)
         assert all(r.text == library.decode(r.ids) for r in found)
+        assert sorted(map(str, found)) == sorted(map(str, encode_pieces(docs, tokenizer_file(MODEL), with_text=True).select("text", "doc_id", "ids").collect()))
 
 
 def test_decoding_keeps_other_columns_and_null_ids(spark):
