@@ -1,22 +1,26 @@
 """Exact Jaccard join of documents on word shingles, by partition signatures.
 
-Two shingle sets of similar size that are similar enough differ in at most
-``k`` elements. Split the domain of shingles by hash into ``k + 1`` parts: at
-least one part then holds the same elements of both, so the hash of what a
-set has in each part is a signature, and every pair to be found shares one.
-More parts allow those to be left out that unrelated sets would share: the
-emptiest, and those that hold only shingles found in many texts, as a passage
-that is quoted often has them. Which shingles are common is counted on a
-sample; it decides how many unrelated sets meet, never which links are found.
-``k`` depends on the sizes, so sizes fall into bands, and a set near the lower
-end of the next band signs for that band too.
+Two shingle sets that are similar enough differ in at most ``k`` elements. The
+domain of shingles is split by hash into parts, so that these ``k`` cannot
+spoil all of them: the hash of what a set has in a part is a signature, and
+every pair to be found shares one. Small sets, whose parts would hold too
+little to tell texts apart, split it twice: each part into three, of which any
+two together are a signature, since one of the parts holds a single difference
+at most. ``k`` depends on the sizes, so a set signs for every band of sizes
+that a pair with it can fall into.
+
+There are more parts than needed, which allows those to be left out that
+unrelated sets would share: the emptiest, and those that hold only shingles
+found in many texts, as a passage that is quoted often has them. Which shingles
+are common is counted on a sample; it decides how many unrelated sets meet,
+never which links are found.
 
 Sets that share signatures form groups, and only within these are sets
-compared. Links are transitive for the result, so a group is searched without
-making pairs: in a task, sets already linked to each other are skipped, a
-vector of part hashes rules out most others, and the rest are compared
-exactly. A large group is dealt out as blocks of bounded size, each pair of
-blocks being one task's work.
+compared: first by short sketches, which rule out most unrelated pairs and
+never a similar one, then the sets of the smaller groups that are left. Links
+are transitive for the result, so a group is searched without making pairs: in
+a task, sets already linked to each other are skipped. A large group is dealt
+out as blocks of bounded size, each pair of blocks being one task's work.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ from pyspark.sql import functions as F
 from tessera.llm.components import components
 from tessera.llm.text import SPACED, byte_views, mix, settled, shingles, word_hashes
 
-#: Largest set of a size band by its smallest.
+#: Largest size of a band by its smallest.
 _BAND = 1.5
+#: Differences up to which parts are split twice.
+_SMALL = 40
 #: Shingles of a block of a group, about; a task holds two blocks.
 _BLOCK_SHINGLES = 1_000_000
 #: Sets on which common shingles are counted, about; how many of them must hold
@@ -43,44 +49,57 @@ _SAMPLE, _OFTEN, _MOST_COMMON = 10_000, 10, 100_000
 _RARE = 1 << 20
 
 
-def differing(size: float, percent: int) -> int:
-    """Most elements in which two sets of at most ``size`` elements differ
+def differing(total: float, percent: int) -> int:
+    """Most elements in which two sets of ``total`` elements together differ
     that share ``percent`` of their union."""
-    return int(2 * size * (100 - percent) / (100 + percent) + 1e-9)
+    return int(total * (100 - percent) / (100 + percent) + 1e-9)
 
 
 def signatures(elements: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """Signatures of a set of element hashes; ``common`` has, in order, those
     that many sets hold, and must be the same for all sets.
 
-    The domain has half as many parts again as ``k + 1``, so of the parts that
-    two similar sets have in common, more are left than there are spare ones.
-    A set may thus leave out as many parts as are spare, and leaves out those
-    that weigh least and say little. Both sets do so alike, since a part that
-    they have in common weighs the same in both.
+    Of all signatures for a band, two similar sets have more in common than are
+    left out. Each set leaves out those that weigh least; the heaviest that
+    they have in common stays in both, since it weighs the same in both.
     """
     size = len(elements)
     weight = np.full(size, _RARE)
     if common is not None and len(common):
         weight[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements] = 1
-    band = int(math.log(size) / math.log(_BAND) + 1e-9)
+    spread = mix(elements)
+    band = lambda total: int(math.log(total) / math.log(_BAND) + 1e-9)
     found = []
-    for b in (band, band + 1):
-        low, high = _BAND**b, _BAND ** (b + 1)
-        if b > band and size < low * percent / 100 - 1e-6:
-            break
-        needed = differing(high, percent) + 1
-        parts = needed + needed // 2
+    for b in range(band(size + math.ceil(size * percent / 100 - 1e-6)), band(size + int(size * 100 / percent + 1e-6)) + 1):
+        k = differing(_BAND ** (b + 1), percent)
+        twice = k <= _SMALL
+        outer = k + 1 if twice else 2 * k + 1
+        parts = 3 * outer if twice else outer
         part = ((elements >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         total = np.zeros(parts, np.uint64)
-        np.add.at(total, part, mix(elements))
+        np.add.at(total, part, spread)
         held = np.bincount(part, weight, minlength=parts)
-        kept = held >= np.partition(held, parts - needed)[parts - needed]
+        if twice:  # a part without its first, second or third third
+            total, held = ((x.reshape(-1, 3).sum(axis=1, keepdims=True) - x.reshape(-1, 3)).ravel() for x in (total, held))
+            # A first difference in a part spoils two signatures, a second one the third.
+            spare = parts - 2 * min(k, outer) - max(0, k - outer) - 1
+        else:
+            spare = parts - k - 1
+        kept = held >= np.partition(held, spare)[spare]
         sign = mix(total + np.uint64(b * 1_000_003) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         found.append(sign[kept])
     return np.concatenate(found)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """A byte for each of some parts of the domain, fewer than the set has
+    elements. Sets differ in at least as many elements as their sketches in
+    bytes; the longer sketch folds to the length of the shorter."""
+    parts = 1 << max(3, len(elements).bit_length() - 1)
+    part = ((elements >> np.uint64(8)) & np.uint64(parts - 1)).astype(np.int64)
+    return np.bincount(part, mix(elements) >> np.uint64(56), minlength=parts).astype(np.int64).astype(np.uint8)
+
+
 def _elements(text: np.ndarray, width: int) -> np.ndarray:
     return np.unique(shingles(word_hashes(text, SPACED), width))
 
@@ -93,11 +112,11 @@ def _content(elements: np.ndarray) -> int | None:
 def _contents(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = ((len(e), _content(e)) for e in (_elements(t, width) for t in byte_views(batch.column(1))))
-            sizes, keys = zip(*sets) if batch.num_rows else ((), ())
+            sets = ((len(e), _content(e), sketch(e).tobytes()) for e in (_elements(t, width) for t in byte_views(batch.column(1))))
+            sizes, keys, sketches = zip(*sets) if batch.num_rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), batch.column(2)],
-                ["doc_id", "n_shingles", "content", "version"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), batch.column(2), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "content", "version", "sketch"])
 
     return contents
 
@@ -158,48 +177,74 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return sets
 
 
-def link_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _apart(sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """In how many bytes a sketch differs from others before it; sets are in
+    the order of their sizes."""
+    lengths = np.array([len(s) for s in sketches])
+    tables = {}
+    for length in np.unique(lengths).tolist():
+        begin, end = np.searchsorted(lengths, [length, length + 1])
+        end = int(np.searchsorted(sizes, sizes[end - 1] * 100 / percent + 1e-6, side="right"))
+        tables[length] = begin, np.stack([s.reshape(-1, length).sum(axis=0, dtype=np.uint8) for s in sketches[begin:end]])
+
+    def apart(row: int, others: np.ndarray) -> np.ndarray:
+        begin, table = tables[int(lengths[others[0]])]
+        return (table[others - begin] != table[row - begin]).sum(axis=1)
+
+    return apart
+
+
+def link_sets(sketches: list[np.ndarray], sizes: np.ndarray, side: np.ndarray, percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links between similar enough sets, as many as it takes to join all that
-    are linked. Only pairs of different ``side`` count, or all if one side is
-    there."""
-    sizes = np.array([len(s) for s in sets])
+    are linked; without ``sets``, between those that may be by their sketches.
+    Only pairs of different ``side`` count, or all if one side is there."""
     order = np.argsort(sizes, kind="stable")
     sizes, side = sizes[order], side[order]
-    usual = float(np.quantile(sizes, 0.75))
-    parts = 1 << max(6, (3 * differing(usual, percent)).bit_length())
-    print_of = np.zeros((len(sets), parts), np.uint16)
-    for row, k in enumerate(order):
-        total = np.zeros(parts, np.uint64)
-        np.add.at(total, ((sets[k] >> np.uint64(8)) % np.uint64(parts)).astype(np.int64), mix(sets[k]))
-        print_of[row] = (total >> np.uint64(40)).astype(np.uint16)
+    apart = _apart([sketches[k] for k in order], sizes, percent)
     both = side.min() != side.max()
-    root, links = np.arange(len(sets)), []
-    for row in range(1, len(sets)):
+    root, links = np.arange(len(order)), []
+    for row in range(1, len(order)):
         low = int(np.searchsorted(sizes[:row], math.ceil(sizes[row] * percent / 100 - 1e-9)))
         other = low + np.flatnonzero((root[low:row] != root[row]) & ((side[low:row] != side[row]) | (not both)))
         if len(other):
-            apart = (print_of[other] != print_of[row]).sum(axis=1)
-            other = other[apart <= (sizes[other] + sizes[row]) * ((100 - percent) / (100 + percent)) + 1e-9]
+            other = other[apart(row, other) <= (sizes[other] + sizes[row]) * ((100 - percent) / (100 + percent)) + 1e-9]
         for k in other:
             if root[k] == root[row]:
                 continue
-            shared = len(np.intersect1d(sets[order[k]], sets[order[row]], assume_unique=True))
-            if 100 * shared >= percent * (sizes[k] + sizes[row] - shared):
-                links.append((int(order[k]), int(order[row])))
-                root[root == root[k]] = root[row]
+            if sets is not None:
+                shared = len(np.intersect1d(sets[order[k]], sets[order[row]], assume_unique=True))
+                if 100 * shared < percent * (sizes[k] + sizes[row] - shared):
+                    continue
+            links.append((int(order[k]), int(order[row])))
+            root[root == root[k]] = root[row]
     return links
 
 
 def _link_blocks(percent: int) -> Callable[[pa.Table], pa.Table]:
     def link(block: pa.Table) -> pa.Table:
         content = block.column("content").to_pylist()
-        sets = [np.frombuffer(e.as_py(), np.uint64) for e in block.column("elements")]
-        links = link_sets(sets, block.column("side").to_numpy(), percent)
+        arrays = lambda name, kind: [np.frombuffer(e.as_py(), kind) for e in block.column(name)]
+        sets = arrays("elements", np.uint64) if "elements" in block.column_names else None
+        links = link_sets(arrays("sketch", np.uint8), block.column("n_shingles").to_numpy(), block.column("side").to_numpy(), percent, sets)
         return pa.table({"a": pa.array([content[i] for i, _ in links], pa.int64()), "b": pa.array([content[j] for _, j in links], pa.int64())})
 
     return link
 
 
+def _linked(members: DataFrame, percent: int, sets: DataFrame | None = None) -> DataFrame:
+    """``components`` of the links between ``members`` (content, n_shingles,
+    sketch, component) of a component."""
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
+    # Every pair of blocks of a group is one task's work; a set goes to each
+    # pair that has its own block.
+    dealt = (members.join(blocks, "component")
+             .withColumn("side", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("blocks", "other"))
+    dealt = dealt.join(sets, "content") if sets is not None else dealt
+    return components(dealt.groupBy("component", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")).withColumnRenamed("node", "content")
+
+
 def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``version`` (a hash of the text) and
     ``class`` of every row; linked rows have the same class, those without an
@@ -207,30 +252,23 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     named = docs.where("doc_id is not null")
-    plain = settled(docs.mapInArrow(_contents(width), f"doc_id {kind}, n_shingles long, content long, version long")
+    plain = settled(docs.mapInArrow(_contents(width), f"doc_id {kind}, n_shingles long, content long, version long, sketch binary")
                     .withColumn("content", F.expr("if(doc_id is null, null, content)")))
 
     # Each set is paired with the first of those that share a signature.
     common = _common_shingles(named, plain, width)
     signed = named.select("text").mapInArrow(_signs(width, percent, common), "sign long, content long")
     first = F.first("content").over(Window.partitionBy("sign").orderBy("content"))
-    groups = components(signed.select(F.col("content").alias("a"), first.alias("b")))
+    groups = components(signed.select(F.col("content").alias("a"), first.alias("b"))).withColumnRenamed("node", "content")
 
-    sets_of = plain.where("content is not null").groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    members = settled(sets_of.join(groups.withColumnRenamed("node", "content"), "content"))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
-    # Every pair of blocks of a group is one task's work; a set goes to each
-    # pair that has its own block.
-    dealt = (members.join(blocks, "component")
-             .withColumn("side", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("content", "component", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+    # A row for each set of a group, with one of its documents.
+    one = plain.where("content is not null").select("content", F.struct("doc_id", "n_shingles", "sketch").alias("one"))
+    members = settled(one.join(groups, "content").groupBy("content", "component").agg(F.min("one").alias("one")).select("content", "component", "one.*"))
+    groups = _linked(members, percent)
+    members = settled(members.drop("component").join(groups, "content"))
     sets = (named.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
             .mapInArrow(_sets(width), "content long, elements binary").dropDuplicates(["content"]))
-    links = dealt.join(sets, "content").groupBy("component", "low", "high").applyInArrow(_link_blocks(percent), "a long, b long")
-
-    linked = components(links).withColumnRenamed("node", "content")
+    linked = _linked(members, percent, sets)
     return plain.join(linked, "content", "left").select("doc_id", "n_shingles", "version", F.coalesce("component", "content").alias("class"))
 
 
