@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
@@ -113,17 +113,27 @@ def forward_backward(emissions: np.ndarray, begins: np.ndarray, switch: np.ndarr
     return chances, a * np.einsum("ni,nj->ij", ahead[:-1][inner] / total[:, None], after)
 
 
-def train_languages(docs: DataFrame, per_language: int = 400, most_languages: int = 200, longest: int = 6000, passes: int = 5) -> LanguageModel:
-    """Fit on at most ``per_language`` texts (of up to ``longest`` characters)
-    of each value of ``lang``, for the ``most_languages`` most frequent ones.
-    ``docs`` has doc_id, text and lang; rows without any of these are left
-    out. With fewer than two languages all text is in the one there is."""
-    rows = docs.select("doc_id", "text", "lang").where(f"lang is not null and text is not null and length(text) <= {longest}")
-    known = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).select("lang")
-    # Spark keeps each task's first rows of a language before it shuffles them.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (rows.join(F.broadcast(known), "lang").withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= per_language).select("lang", "text").collect())
+def _sample(docs: DataFrame, per_language: int, longest: int) -> list:
+    """(``lang``, ``text``) of up to ``per_language`` documents of each language.
+
+    The ids of a language fall into so many buckets by their hash, of which the
+    smallest hash is taken. Only hashes meet in a task, however many documents
+    a language has."""
+    rows = docs.where("lang is not null and text is not null").select("lang", F.xxhash64("doc_id").alias("hash"), "text")
+    chosen = rows.groupBy("lang", F.pmod("hash", F.lit(per_language))).agg(F.min("hash").alias("hash")).select("lang", "hash")
+    begin = F.pmod(F.shiftright("hash", 20), F.greatest(F.lit(1), F.length("text") - longest)).cast("int")
+    run = F.substr("text", begin + 1, F.lit(longest))
+    # Of a long text a run of whole words; there is a chosen row for each bucket.
+    whole = F.when(begin > 0, F.regexp_replace(run, r"^\S+\s+", "")).otherwise(run)
+    return rows.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "hash", whole.alias("text")).dropDuplicates(["lang", "hash"]).collect()
+
+
+def train_languages(docs: DataFrame, per_language: int = 400, longest: int = 6000, passes: int = 5) -> LanguageModel:
+    """Fit on every value of ``lang``: on at most ``per_language`` documents of
+    each, and on a run of ``longest`` characters of longer texts. ``docs`` has
+    doc_id, text and lang; rows without text or lang are left out. With fewer
+    than two languages all text is in the one there is."""
+    sample = _sample(docs, per_language, longest)
     languages = sorted({r.lang for r in sample})
     k = max(1, len(languages))
     model = LanguageModel(languages or ["und"], np.zeros((SIZE, k)), np.zeros((k, k)), np.zeros(k))
