@@ -29,7 +29,7 @@ SIZE = 1 << 17
 _LETTERS = np.zeros(256, bool)
 _LETTERS[97:123] = _LETTERS[128:] = True
 #: Bytes of text taken together, about.
-_BATCH = 1_000_000
+_BATCH = 500_000
 _RUNS = ArrayType(StructType().add("first", IntegerType()).add("last", IntegerType()).add("lang", StringType()))
 
 
@@ -210,8 +210,10 @@ def _label(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("lang", pa.string())]))
         for batch in batches:
             texts, held, row = [], 0, 0
-            for text in byte_views(batch.column(1)):
-                texts.append(text)
+            whole = batch.column(2).field(batch.schema.field(2).type.get_field_index("text")) if batch.num_columns > 2 else batch.column(1)
+            lettered = batch.column(1).is_valid().to_pylist()
+            for text, there in zip(byte_views(whole), lettered):
+                texts.append(text if there else text[:0])
                 held += len(text)
                 if held > _BATCH or row + len(texts) == batch.num_rows:
                     langs, scores, runs = group(texts)
@@ -237,6 +239,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_rows: bool =
     if with_rows:
         schema = schema.add("row", docs.schema)
         whole = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")]
-    text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
+    # The text itself is sent once.
+    text = F.when(F.col("text").rlike(r"\p{L}"), F.lit(True) if with_rows else F.col("text")).alias("text")
     found = docs.select("doc_id", text, *whole).mapInArrow(_label(model), schema)
     return found.withColumn("lang_pred", F.coalesce("lang_pred", F.lit("und")))
