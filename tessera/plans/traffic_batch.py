@@ -76,7 +76,6 @@ def run_traffic_batch_job(spark: SparkSession, raw: DataFrame, store_root: str,
     are quarantined with their reason, next to the rejected export rows.
     """
     store = ms.MetricStore(spark, store_root)
-    store.reset()
     rows = export_readings(cam.clean_camera_counts(raw, now))
     valid = rows.where(F.col("reason").isNull())
     rows.where(F.col("reason").isNotNull()).select("line_no", "reason") \
@@ -91,15 +90,16 @@ def run_traffic_batch_job(spark: SparkSession, raw: DataFrame, store_root: str,
     refused.write.mode("overwrite").parquet(store.path("refused_hourly_rows"))
     hourly = good.withColumn("average_per_record",
                              ratio_decimal(F.col("total_hourly_volume"), F.col("record_count")))
-    created = ms.load_time_column(load_time)
-    store.overwrite(ms.HOURLY, hourly.withColumn("created_at", created), reads_table=False)
-
     peaks, refused_peaks = conform.conform_peaks(traffic.daily_peak_metrics(computed, with_peak_sensor=True))
     refused_peaks.write.mode("overwrite").parquet(store.path("refused_daily_rows"))
-    store.overwrite(ms.DAILY, peaks.withColumn("created_at", created), reads_table=False)
     avail, refused_avail = conform.conform_availability(traffic.availability(computed, basis=traffic.FULL_DAY))
     refused_avail.write.mode("overwrite").parquet(store.path("refused_availability_rows"))
-    store.overwrite(ms.AVAILABILITY, avail.withColumn("created_at", created), reads_table=False)
+
+    # The three tables change together, or stay as they were if the job ends early.
+    created = ms.load_time_column(load_time)
+    with store.update():
+        for name, table in ((ms.HOURLY, hourly), (ms.DAILY, peaks), (ms.AVAILABILITY, avail)):
+            store.overwrite(name, table.withColumn("created_at", created))
     return BatchJobResult(store=store, hourly=traffic.hourly_sensor_metrics(computed),
                           rejected=spark.read.parquet(store.path(EXPORT_REJECTED)))
 

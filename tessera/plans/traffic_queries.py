@@ -157,7 +157,7 @@ def upsert_hourly_metrics(spark: SparkSession, tables_dir: str, load_time: str =
     """
     store = metric_store.MetricStore(spark, new_job_folder(spark, "hourly-upsert"))
     stored = read_table(spark, tables_dir, "hourly_metrics_store")
-    store.overwrite(metric_store.HOURLY, stored, reads_table=False)
+    store.overwrite(metric_store.HOURLY, stored)
     fresh = traffic.hourly_sensor_metrics(cells(spark, tables_dir))
     store.upsert_hourly(fresh, load_time)
     return store.read(metric_store.HOURLY).select(*traffic.HOURLY_COLUMNS, "created_at")
@@ -167,8 +167,7 @@ def metric_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existence and rows of the three tables of a store holding only the
     stored hourly table."""
     store = metric_store.MetricStore(spark, new_job_folder(spark, "metric-store"))
-    store.overwrite(metric_store.HOURLY, read_table(spark, tables_dir, "hourly_metrics_store"),
-                    reads_table=False)
+    store.overwrite(metric_store.HOURLY, read_table(spark, tables_dir, "hourly_metrics_store"))
     return store.table_counts()
 
 

@@ -7,20 +7,25 @@ Tables:
 - ``sensor_availability_metrics`` keyed by (date, atd_device_id).
 
 Writes are upserts of *totals*, never increments, so replaying a batch
-leaves a table unchanged. An upsert rewrites only the date partitions it
-touches: the merged rows are first written to a staging folder of the store
-(cutting their lineage to the files about to be replaced), then written
-with dynamic partition overwrite, and the staging folder is removed. Plain Parquet gives no atomicity across
-tables; a failed batch is repaired by replaying it.
+leaves a table unchanged. They never touch files that are in use: the date
+partitions that change are written anew, under a version of their own, and then
+a commit file states which version of each date counts, for all tables
+together. Whatever a killed run has written before its commit is never read,
+and readers see several tables change at once. One run writes to a store at a
+time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from tessera.functions.numeric import ratio_decimal
 from tessera.functions.timefmt import ntz_literal
@@ -46,7 +51,6 @@ SCHEMAS = {
                    "gaps int, created_at timestamp_ntz"),
     REJECTED: "partition int, offset bigint, reason string, value string",
 }
-PARTITIONED = {HOURLY: "date", DAILY: "date", AVAILABILITY: "date"}
 
 
 def load_time_column(load_time) -> Column:
@@ -56,8 +60,6 @@ def load_time_column(load_time) -> Column:
 
 def conform_to(df: DataFrame, schema: str) -> DataFrame:
     """Select and cast ``df`` to a table schema; missing columns are null."""
-    from pyspark.sql.types import _parse_datatype_string
-
     st = _parse_datatype_string(schema)
     cols = []
     for f in st.fields:
@@ -94,95 +96,129 @@ class MetricStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._update: dict[str, dict[str, str]] | None = None  # tables as an open update sees them
+        self._made: set[str] = set()  # what this run wrote and may remove
+        self._retired: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    # -- commits: which version of each date of each table counts ---------
+
+    def _path(self, path: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._path(folder)
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _commits(self) -> list[str]:
+        return [n for n in self._names(f"{self.root}/_commits") if n.endswith(".json")]
+
+    def _tables(self) -> dict[str, dict[str, str]]:
+        if self._update is not None:
+            return self._update
+        commits = self._commits()
+        if not commits:
+            return {}
+        fs, path = self._path(f"{self.root}/_commits/{commits[-1]}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    @contextmanager
+    def update(self) -> Iterator[MetricStore]:
+        """Writes within it become visible together at its end, or not at all
+        if it fails. Reads within it see them at once."""
+        if self._update is not None:
+            yield self
+            return
+        before = self._tables()
+        self._update = {name: dict(dates) for name, dates in before.items()}
+        try:
+            yield self
+            self._commit(self._update)
+        finally:
+            after, self._update = self._update, None
+        # Rows read before this commit may still be in use, those read before
+        # the last one are not.
+        self._remove(self._retired)
+        self._retired = [f"{self.path(name)}/version={version}/{day}" for name, dates in before.items()
+                         for day, version in dates.items() if after[name].get(day) != version]
+
+    def _commit(self, tables: dict[str, dict[str, str]]) -> None:
+        commits = self._commits()
+        number = int(commits[-1].removesuffix(".json")) + 1 if commits else 0
+        name = f"{self.root}/_commits/{number:012d}"
+        fs, partial = self._path(f"{name}.{uuid.uuid4().hex}")
+        out = fs.create(partial)
+        out.write(bytearray(json.dumps(tables).encode()))
+        out.close()
+        whole = self._path(f"{name}.json")[1]
+        if fs.exists(whole) or not fs.rename(partial, whole):
+            raise RuntimeError(f"another run has written to {self.root}")
+
+    def _remove(self, folders: list[str]) -> None:
+        """Remove replaced partitions that this run wrote itself."""
+        for folder in folders:
+            if folder.rpartition("/")[0] in self._made:
+                fs, path = self._path(folder)
+                fs.delete(path, True)
+
+    # -- reading ------------------------------------------------------------
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return name in self._tables()
 
     def read(self, name: str, dates: list | None = None) -> DataFrame:
-        """A table, or only the partitions of ``dates`` (pruned at listing)."""
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if dates is not None and name in PARTITIONED:
-            df = df.where(F.col(PARTITIONED[name]).isin(list(dates)))
-        return df
+        """A table, or only the partitions of ``dates``."""
+        versions = self._tables().get(name)
+        if versions is None:
+            raise ValueError(f"{self.root} has no table {name}")
+        if dates is not None:
+            versions = {day: versions[day] for day in (f"date={d}" for d in dates) if day in versions}
+        columns = [f.name for f in _parse_datatype_string(SCHEMAS[name]).fields]
+        if not versions:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return (self.spark.read.schema(SCHEMAS[name]).option("basePath", self.path(name))
+                .parquet(*[f"{self.path(name)}/version={version}/{day}" for day, version in versions.items()]).select(*columns))
 
     @staticmethod
     def dates_of(rows: DataFrame) -> list:
         """The distinct dates of ``rows``: a short list (dates, not rows)."""
         return [r[0] for r in rows.select("date").distinct().collect()]
 
-    def _writer(self, df: DataFrame, name: str):
-        rows = conform_to(df, SCHEMAS[name])
-        if name not in PARTITIONED:
-            return rows.write
+    # -- writing ------------------------------------------------------------
+
+    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` as a new version; the version of each of its dates."""
+        version = uuid.uuid4().hex
+        folder = f"{self.path(name)}/version={version}"
         # Group rows of a date into few tasks before the partitioned write,
         # so each date gets a few files instead of one per upstream task;
         # hourly rows also spread by hour, so a large date uses 24 tasks.
-        spread = [PARTITIONED[name]] + (["hour"] if name == HOURLY else [])
-        return rows.repartition(*spread).write.partitionBy(PARTITIONED[name])
+        spread = ["date", "hour"] if name == HOURLY else ["date"]
+        conform_to(rows, SCHEMAS[name]).repartition(*spread).write.partitionBy("date").parquet(folder)
+        self._made.add(folder)
+        return {day: version for day in self._names(folder) if day.startswith("date=")}
 
     def reset(self, names=METRIC_TABLES) -> None:
         """Create each table empty, replacing any earlier contents."""
-        for name in names:
-            empty = self.spark.createDataFrame([], SCHEMAS[name])
-            self._writer(empty, name).mode("overwrite").parquet(self.path(name))
-
-    def overwrite(self, name: str, rows: DataFrame, reads_table: bool = True) -> None:
-        """Replace a whole table with ``rows``.
-
-        Pass ``reads_table=False`` when ``rows`` does not read this table, to
-        skip materialising them first.
-        """
-        self._replace(name, rows, dynamic=False, reads_table=reads_table)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._writer(rows, name).mode("append").parquet(self.path(name))
+        with self.update():
+            self._update.update({name: {} for name in names})
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def stage(self, rows: DataFrame, label: str) -> tuple[DataFrame, str]:
-        """Write ``rows`` to a fresh staging folder of this store and read
-        them back, cutting their lineage; returns the rows and the folder.
-
-        Staged rows survive executor loss and no longer read the files a
-        following overwrite replaces. The folder is this run's own and is
-        removed with ``unstage`` once the overwrite has committed, so a
-        long-running stream does not accumulate copies.
-        """
-        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path), path
-
-    def unstage(self, path: str) -> None:
-        """Remove a staging folder made by ``stage`` in this run."""
-        if f"{self.root}/_staging/" not in path:
-            raise ValueError(f"{path} is not a staging folder of this store")
-        jvm, fs = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
-
-    def _replace(self, name: str, rows: DataFrame, dynamic: bool, reads_table: bool = True) -> None:
-        staged, path = (self.stage(conform_to(rows, SCHEMAS[name]), name)
-                        if reads_table and self.exists(name) else (rows, None))
-        try:
-            writer = self._writer(staged, name).mode("overwrite")
-            if dynamic:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path(name))
-        finally:
-            if path:
-                self.unstage(path)
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a whole table with ``rows``, which may read it."""
+        with self.update():
+            self._update[name] = self._write(name, rows)
 
     def replace_dates(self, name: str, rows: DataFrame) -> None:
         """Replace the date partitions present in ``rows``; keep the others."""
-        self._replace(name, rows, dynamic=True)
+        with self.update():
+            self._update[name] = self._tables().get(name, {}) | self._write(name, rows)
 
     def upsert_hourly(self, hourly: DataFrame, load_time=None) -> None:
         """Merge hourly rows (totals so far per key) into the hourly table."""

@@ -10,7 +10,7 @@ Plan:
    updates its old cell and a repeated delivery counts twice, and the
    state store checkpoint makes the totals survive restarts.
 3. ``foreachBatch`` receives the changed cells as *totals so far* and
-   upserts them, so a replayed batch is harmless. It then recomputes the
+   upserts them, so a replayed batch is harmless. In the same commit it recomputes the
    daily peak and availability rows of every date the batch touched from the
    stored hourly rows (a date's result depends on all its cells, not only
    the changed ones), and publishes messages for what changed (or full
@@ -113,11 +113,12 @@ class TrafficStreamJob:
     def _on_batch(self, updated: DataFrame, batch_id: int) -> None:
         updated = updated.persist()
         try:
-            self.store.upsert_hourly(updated)
-            dates = sorted(self.store.dates_of(updated))
-            affected = self.store.read(ms.HOURLY, dates)
-            self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(affected), dates=dates)
-            self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(affected, basis=traffic.ELAPSED), dates=dates)
+            with self.store.update():
+                self.store.upsert_hourly(updated)
+                dates = sorted(self.store.dates_of(updated))
+                affected = self.store.read(ms.HOURLY, dates)
+                self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(affected), dates=dates)
+                self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(affected, basis=traffic.ELAPSED), dates=dates)
             if self.sink is not None:
                 hourly = self.store.read(ms.HOURLY)
                 scope, changed = (hourly, hourly) if self.snapshots else (affected, updated)
@@ -142,8 +143,9 @@ class TrafficStreamJob:
     def finalize(self) -> None:
         """Write daily peaks with the peak sensor and 24-hour availability."""
         hourly = self.store.read(ms.HOURLY)
-        self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(hourly, with_peak_sensor=True))
-        self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(hourly, basis=traffic.FULL_DAY))
+        with self.store.update():
+            self.store.upsert_by_date(ms.DAILY, traffic.daily_peak_metrics(hourly, with_peak_sensor=True))
+            self.store.upsert_by_date(ms.AVAILABILITY, traffic.availability(hourly, basis=traffic.FULL_DAY))
 
     # -- reading results -------------------------------------------------
 
