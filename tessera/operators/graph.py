@@ -8,7 +8,7 @@ can broadcast a small frontier and AQE can split a hub's skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -179,3 +179,26 @@ def detach_delete(vertices: DataFrame, edges: DataFrame, label: str | None = Non
         predicate = F.lit(True) if label is None else (F.col("label") == label)
     kept = vertices.where(~F.coalesce(predicate, F.lit(False)))
     return kept, loaded_edges(kept, edges)
+
+
+def follow_suggestions(vertices: DataFrame, edges: DataFrame, most: int = 10, rel_type: str = "FOLLOWS", label: str = "User") -> DataFrame:
+    """For every user the ``most`` accounts followed by most of those it follows.
+
+    One row per ``user_id`` and ``suggested_id``, neither the user itself nor
+    followed already, with the number of accounts that link them
+    (``common_follows``) and the ``position`` from 1; ties go to the smaller id.
+    Both are vertices of ``label``; who stands between may be any. Repeated
+    relationships count once, self-loops never.
+
+    Two-step paths are counted where they arise, before they are shuffled by
+    user and account. An account that a large share of all users follows is a
+    large key of one join, which Spark splits.
+    """
+    follows = loaded_edges(vertices, edges).where((F.col("type") == rel_type) & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
+    users = vertices.where(F.col("label") == label).select("id")
+    first = follows.join(users.withColumnRenamed("id", "src"), "src", "left_semi").select(F.col("src").alias("user_id"), F.col("dst").alias("between"))
+    second = follows.join(users.withColumnRenamed("id", "dst"), "dst", "left_semi").select(F.col("src").alias("between"), F.col("dst").alias("suggested_id"))
+    counted = first.join(second, "between").where("user_id != suggested_id").groupBy("user_id", "suggested_id").agg(F.count(F.lit(1)).alias("common_follows"))
+    new = counted.join(follows.toDF("user_id", "suggested_id"), ["user_id", "suggested_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc("common_follows"), "suggested_id")
+    return new.withColumn("position", F.row_number().over(best)).where(F.col("position") <= most)

@@ -120,8 +120,8 @@ def active_dates(cells: DataFrame) -> DataFrame:
 
 
 def _peak_hours(cells: DataFrame) -> DataFrame:
-    """Per date: busiest hour (ties to the earliest first arrival) and sums."""
-    best = F.min_by(F.struct("hour", "volume"), F.struct((-F.col("volume")).alias("v"), F.col("first_arrival")))
+    """Per date: busiest hour (ties to the earliest first arrival, then hour) and sums."""
+    best = F.min_by(F.struct("hour", "volume"), F.struct((-F.col("volume")).alias("v"), "first_arrival", "hour"))
     return hourly_totals(cells).groupBy("date").agg(
         best.alias("_peak"),
         F.sum("volume").alias("total_daily_volume"),
@@ -144,7 +144,7 @@ def daily_peak_hour(cells: DataFrame) -> DataFrame:
 
 def _sensor_side(cells: DataFrame) -> DataFrame:
     best = F.min_by(F.struct("atd_device_id", "volume"),
-                    F.struct((-F.col("volume")).alias("v"), F.col("first_arrival")))
+                    F.struct((-F.col("volume")).alias("v"), "first_arrival", "atd_device_id"))
     return daily_sensor_totals(cells).groupBy("date").agg(
         best.alias("_top"), F.count(F.lit(1)).alias("active_sensors_count"))
 
@@ -231,3 +231,20 @@ def peak_for_date(peaks: DataFrame, day) -> DataFrame:
 def average_exact(total: str = "total_hourly_volume", count: str = "record_count"):
     """The unrounded-to-type average, for constraint checks before storing."""
     return F.round(exact_ratio(F.col(total), F.col(count)), 2)
+
+
+def sensor_outages(readings: DataFrame) -> DataFrame:
+    """Every longest run of hours without a reading between two hours with one.
+
+    One row per ``atd_device_id`` and ``outage_start``, the start of the first
+    silent hour; ``outage_end`` is the start of the next active one and
+    ``hours_missing`` the hours between. Outages may span days. Only a sensor's
+    distinct active hours are put in order, not its readings.
+    """
+    hour = (F.datediff("date", F.lit("1970-01-01")).cast("long") * 24 + F.col("hour")).alias("active")
+    active = readings.select("atd_device_id", hour).distinct()
+    before = F.lag("active").over(Window.partitionBy("atd_device_id").orderBy("active"))
+    start_of = lambda h: F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(int({h} div 24), int({h} % 24))")
+    return (active.withColumn("silent", before + 1).where("silent < active")
+            .select("atd_device_id", start_of("silent").alias("outage_start"), start_of("active").alias("outage_end"),
+                    (F.col("active") - F.col("silent")).alias("hours_missing")))

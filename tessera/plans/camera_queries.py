@@ -57,6 +57,12 @@ def traffic_batch_job(spark: SparkSession, tables_dir: str, now: str = CLEAN_TIM
     return result.hourly
 
 
+def camera_replay_job(spark: SparkSession, tables_dir: str, now: str = CLEAN_TIME) -> DataFrame:
+    """Daily peaks of the whole export after a replay through a topic."""
+    job = traffic_batch.run_replay_job(spark, _raw(spark, tables_dir), new_job_folder(spark, "camera-replay"), now)
+    return job.daily()
+
+
 # --- the same results in SQL ------------------------------------------------
 
 _WS = r"[ \t\n\v\f\r]"

@@ -50,6 +50,11 @@ def indirect_only_reach(spark: SparkSession, tables_dir: str, start_id: int = ST
     return graph.reach_names(vertices, edges, start_id, exclude_direct=True)
 
 
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every user the ten accounts that most of those it follows follow."""
+    return graph.follow_suggestions(*_tables(spark, tables_dir))
+
+
 def undirected_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     vertices, edges = _tables(spark, tables_dir)
     return graph.triplets(vertices, edges)
@@ -98,6 +103,13 @@ SELECT DISTINCT v.name FROM social_users v JOIN ends ON v.id = ends.n
 WHERE v.label = 'User' AND v.id <> {START_ID}
   AND v.id NOT IN (SELECT dst FROM f WHERE src = {START_ID})"""
 
+FOLLOW_SUGGESTIONS_SQL = f"""WITH {LOADED_CTE},
+f AS (SELECT DISTINCT src, dst FROM loaded WHERE type = 'FOLLOWS' AND src <> dst),
+u AS (SELECT id FROM social_users WHERE label = 'User'),
+c AS (SELECT a.src AS user_id, b.dst AS suggested_id, count(*) AS common_follows FROM f a JOIN f b ON a.dst = b.src
+  WHERE a.src <> b.dst AND a.src IN (FROM u) AND b.dst IN (FROM u) AND (a.src, b.dst) NOT IN (SELECT (src, dst) FROM f) GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY common_follows DESC, suggested_id) AS position FROM c QUALIFY position <= 10"""
+
 _TRIPLETS_CTE = """u AS (SELECT id, name FROM social_users WHERE label = 'User'),
 t AS (
   SELECT e.edge_id, e.type, e.src, s.name AS sn, e.dst, d.name AS dn

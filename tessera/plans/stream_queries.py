@@ -15,6 +15,7 @@ from tessera.operators import messages as msg
 from tessera.plans import traffic_queries as _tq
 from tessera.plans.workspace import new_job_folder
 from tessera.sources.topic_sink import FileTopicSink
+from tessera.streaming.topic_metrics import latest_metrics, publish_metrics
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
 
 
@@ -63,6 +64,15 @@ def traffic_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stream(spark, tables_dir, publish=True, finalize=True).hourly()
 
 
+def stream_topics_only(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The latest metrics that a reader of the three topics sees, when the
+    stream keeps no tables."""
+    root = new_job_folder(spark, "topics-only")
+    sink = FileTopicSink(f"{root}/topics")
+    publish_metrics(file_message_stream(spark, tables_dir, "reading_messages.parquet", max_files_per_trigger), sink, f"{root}/checkpoints")
+    return latest_metrics(spark, sink)
+
+
 def periodic_metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message the job published while re-emitting full snapshots."""
     job = run_stream(spark, tables_dir, publish=True, snapshots=True)
@@ -85,6 +95,11 @@ STREAM_AVAILABILITY_SQL = _tq.AVAILABILITY_ELAPSED_SQL
 TRAFFIC_STREAM_JOB_SQL = _tq.HOURLY_SENSOR_METRICS_SQL
 STREAM_REJECTED_READINGS_SQL = _tq.REJECTED_READINGS_SQL
 STREAM_AVAILABILITY_FULL_DAY_SQL = _tq.AVAILABILITY_FULL_DAY_SQL
+STREAM_TOPICS_ONLY_SQL = f"""SELECT 'hourly-rolling-metrics' AS topic, concat_ws('|', date, hour, atd_device_id) AS subject, hour,
+  CAST(total_hourly_volume AS BIGINT) AS volume, intersection_name, CAST(NULL AS VARCHAR) AS status FROM ({_tq.HOURLY_SENSOR_METRICS_SQL})
+UNION ALL SELECT 'daily-peak-metrics', CAST(date AS VARCHAR), peak_hour, CAST(peak_hour_volume AS BIGINT), NULL, NULL FROM ({_tq.DAILY_PEAK_HOUR_SQL})
+UNION ALL SELECT 'sensor-availability-metrics', concat_ws('|', date, atd_device_id), last_seen_hour, NULL, intersection_name, status
+FROM ({_tq.AVAILABILITY_ELAPSED_SQL})"""
 STREAM_PROGRESS_STATS_SQL = f"""WITH {_tq.DECODED_CTE}
 SELECT count(*) AS records_seen, count(*) FILTER (WHERE reason IS NULL) AS valid_records,
   count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_records,

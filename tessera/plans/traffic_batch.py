@@ -22,6 +22,7 @@ from tessera.operators import conform, traffic
 from tessera.sources import camera_export as cam
 from tessera.sources import metric_store as ms
 from tessera.sources.topic_sink import FileTopicSink, KafkaTopicSink
+from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob
 
 PRODUCER_LIMIT = 50_000
 EXPORT_REJECTED = "rejected_export_rows"
@@ -43,8 +44,8 @@ def export_readings(clean: DataFrame, order_col: str = "line_no") -> DataFrame:
     reason = (F.when(date.isNull(), F.lit("bad_date"))
               .when(hour.isNull() | ~hour.between(0, 23), F.lit("bad_hour"))
               .when(volume.isNull(), F.lit("bad_volume")))
-    arrival: Column = F.struct(F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("partition"),
-                               F.col(order_col).cast("long").alias("offset"))
+    # Rows arrive in the order of the export, whatever type states their place.
+    arrival: Column = F.col(order_col)
     return evaluate_once(clean.select(
         "*", reason.alias("reason"), date.alias("_date"), hour.cast("int").alias("_hour"), volume.alias("_volume"),
         arrival.alias("arrival"),
@@ -89,7 +90,7 @@ def run_traffic_batch_job(spark: SparkSession, raw: DataFrame, store_root: str,
     good, refused = conform.conform_hourly(computed)
     refused.write.mode("overwrite").parquet(store.path("refused_hourly_rows"))
     hourly = good.withColumn("average_per_record",
-                             ratio_decimal(F.col("total_hourly_volume"), F.col("record_count")))
+                             ratio_decimal(F.col("total_hourly_volume"), F.col("record_count"))).drop("first_arrival", "last_arrival")
     peaks, refused_peaks = conform.conform_peaks(traffic.daily_peak_metrics(computed, with_peak_sensor=True))
     refused_peaks.write.mode("overwrite").parquet(store.path("refused_daily_rows"))
     avail, refused_avail = conform.conform_availability(traffic.availability(computed, basis=traffic.FULL_DAY))
@@ -114,3 +115,20 @@ def run_producer_job(raw: DataFrame, sink: FileTopicSink | KafkaTopicSink, now:
     encoded = cam.encode_reading_messages(first)
     sink.publish(encoded, topic)
     return encoded
+
+
+def run_replay_job(spark: SparkSession, raw: DataFrame, root: str, now: str | _dt.datetime,
+                   max_files_per_trigger: int | None = None) -> TrafficStreamJob:
+    """Publish the whole export to a topic under ``root``, read the topic as a
+    stream from its start, and keep the metric tables from it.
+
+    A run that was stopped goes on where it was when started again with the
+    same ``root``: what is published stays, and so does the stream's progress.
+    """
+    topic = FileTopicSink(f"{root}/topics")
+    messages = cam.encode_reading_messages(cam.clean_camera_counts(raw, now), numbers=True)
+    topic.publish(messages, cam.READINGS_TOPIC, batch_id=0, order="line_no")
+    job = TrafficStreamJob(spark, StreamPaths(store=f"{root}/store", checkpoints=f"{root}/checkpoints"))
+    job.run_available(topic.stream(spark, cam.READINGS_TOPIC, max_files_per_trigger))
+    job.finalize()
+    return job

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import conform, dashboards, messages, traffic
+from tessera.plans.metric_refresh import refresh_metric_store
 from tessera.plans.workspace import new_job_folder, read_table
 from tessera.sources import metric_store, reading_messages as rm
 
@@ -143,11 +144,27 @@ def availability_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly rows the store would refuse, with the first broken rule."""
-    _, refused = conform.conform_hourly(cells(spark, tables_dir))
+    """Hourly rows the store refuses, with the first broken rule; the others
+    are written to a store in a fresh job folder."""
+    good, refused = conform.conform_hourly(shared_cells(spark, tables_dir))
+    metric_store.MetricStore(spark, new_job_folder(spark, "conforming-rows")).upsert_hourly(good, LOAD_TIME)
     return refused
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every outage of every sensor, from readings that state their own time."""
+    return traffic.sensor_outages(decoded_messages(spark, tables_dir).where("reason is null and own_time"))
+
+
+def metric_store_refresh_job(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
+    """Merge new readings into a store that holds the stored hourly table, and
+    make all three tables anew as one unit; returns the daily peaks."""
+    store = metric_store.MetricStore(spark, new_job_folder(spark, "metric-refresh"))
+    store.overwrite(metric_store.HOURLY, read_table(spark, tables_dir, "hourly_metrics_store"))
+    refresh_metric_store(store, traffic.hourly_sensor_metrics(cells(spark, tables_dir)), load_time)
+    return store.read(metric_store.DAILY).select(*traffic.PEAK_COLUMNS)
+
+
 def upsert_hourly_metrics(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
     """Merge fresh hourly metrics into a store holding the stored hourly table.
 
@@ -367,6 +384,18 @@ UPSERT_HOURLY_METRICS_SQL = _WITH + f"""SELECT coalesce(n.date, s.date) AS date,
 FROM cells n FULL OUTER JOIN hourly_metrics_store s
   ON n.date = s.date AND n.hour = s.hour AND n.atd_device_id = s.atd_device_id"""
 
+SENSOR_OUTAGES_SQL = _WITH + """, hours AS (
+  SELECT DISTINCT atd_device_id, CAST(r.date AS TIMESTAMP) + to_hours(r.hour) AS active FROM readings r JOIN t USING (partition, "offset")
+  WHERE y_t IS NOT NULL AND m_t IS NOT NULL AND d_t IS NOT NULL AND h_t IS NOT NULL),
+runs AS (SELECT *, lag(active) OVER (PARTITION BY atd_device_id ORDER BY active) + INTERVAL 1 HOUR AS silent FROM hours)
+SELECT atd_device_id, silent AS outage_start, active AS outage_end, date_diff('hour', silent, active) AS hours_missing FROM runs WHERE silent < active"""
+
+METRIC_STORE_REFRESH_SQL = f"""WITH merged AS (SELECT date, hour, atd_device_id AS id, coalesce(total_hourly_volume, 0) AS v FROM ({UPSERT_HOURLY_METRICS_SQL})),
+h AS (SELECT date, hour, sum(v) AS v FROM merged GROUP BY date, hour QUALIFY row_number() OVER (PARTITION BY date ORDER BY sum(v) DESC, hour) = 1),
+s AS (SELECT date, id, sum(v) AS v FROM merged GROUP BY date, id QUALIFY row_number() OVER (PARTITION BY date ORDER BY sum(v) DESC, id) = 1),
+d AS (SELECT date, sum(v) AS total, count(DISTINCT id) AS sensors FROM merged GROUP BY date)
+SELECT date, h.hour, h.v, s.id, s.v, total, sensors FROM d JOIN h USING (date) JOIN s USING (date)"""
+
 METRIC_TABLE_COUNTS_SQL = """SELECT 'hourly_sensor_metrics' AS table_name, true AS "exists",
   (SELECT count(*) FROM hourly_metrics_store) AS row_count
 UNION ALL SELECT 'daily_peak_metrics', false, CAST(NULL AS BIGINT)

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import clean_text, digits_only, null_if_missing, to_flag
+from tessera.functions.text import clean_text, digits_only, is_decimal_text, is_integer_text, null_if_missing, to_flag
 from tessera.functions.timefmt import iso_seconds_text, parse_read_date
 
 # Export header names and the column names used here, in export order.
@@ -39,19 +39,15 @@ READINGS_TOPIC = "traffic-readings"
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read export CSV files with their header, all fields as text.
+    """Read the export's CSV files with their header, all fields as text.
 
-    ``line_no`` orders rows as in the files: by file path, then by position
-    within the file (block start, then row position within the block).
+    Fields may hold commas, line breaks and doubled quotes. ``line_no`` orders
+    rows as in the files: by file path, then by place in the file, which one
+    task reads from start to end.
     """
-    df = (
-        spark.read.option("header", True).option("inferSchema", False)
-        .option("multiLine", False).csv(path)
-    )
-    df = df.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPORT_HEADER.items() if h in df.columns],
-                   F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
-    return df.withColumn("line_no", F.struct("_file", "_block", F.monotonically_increasing_id().alias("_pos"))) \
-        .drop("_file", "_block")
+    df = spark.read.option("header", True).option("multiLine", True).option("quote", '"').option("escape", '"').csv(path)
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return df.select(*[F.col(f"`{h}`").alias(c) for h, c in EXPORT_HEADER.items() if h in df.columns], place.alias("line_no"))
 
 
 def clean_camera_counts(raw: DataFrame, now: str | _dt.datetime | Column) -> DataFrame:
@@ -88,16 +84,26 @@ def first_records(raw: DataFrame, n: int, order_col: str = "line_no") -> DataFra
     return raw.orderBy(order_col).limit(n)
 
 
-def encode_reading_messages(clean: DataFrame) -> DataFrame:
+def encode_reading_messages(clean: DataFrame, numbers: bool = False) -> DataFrame:
     """One keyed JSON message per cleaned row.
 
     ``key`` is the device id as text, null for id 0. ``value`` names fields
     by the export header; device id and year are JSON integers, the flag a
-    boolean, the read date ISO text, the rest text or JSON null.
+    boolean, the read date ISO text, the rest text or JSON null. With
+    ``numbers`` volume, month, day and hour are JSON numbers where their text
+    is one, as readers of the messages need them.
     """
+    def number(c: str) -> Column:
+        # Whole numbers stay whole; text that is none stays text.
+        whole, point = F.trim(c).try_cast("long"), F.trim(c).try_cast("decimal(38,9)")
+        return (F.when(is_integer_text(c), whole.cast("variant")).when(F.lit(c == "volume") & is_decimal_text(c), point.cast("variant"))
+                .otherwise(F.col(c).cast("variant")))
+
     fields = []
     for header, col in EXPORT_HEADER.items():
         value = iso_seconds_text(col) if col == "read_date" else F.col(col)
+        if numbers and col in ("volume", "month", "day", "hour"):
+            value = number(col)
         fields.append(value.alias(header))
     key = F.when(F.col("atd_device_id") != 0, F.col("atd_device_id").cast("string"))
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

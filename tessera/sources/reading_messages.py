@@ -64,7 +64,8 @@ _FIELDS = {"dev": "ATD Device ID", "vol": "Volume", "year": "Year", "month": "Mo
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the decoded reading and a ``reason`` (null for valid messages).
 
-    Added columns: ``reason``, ``date``, ``hour``, ``atd_device_id``,
+    Added columns: ``reason``, ``own_time`` (no part of the date and hour is a
+    default), ``date``, ``hour``, ``atd_device_id``,
     ``intersection_name``, ``volume`` and the orderable ``arrival`` struct.
     The work is staged in projections (parse, pick fields, type them,
     validate) so each JSON field is extracted and typed once per message.
@@ -104,6 +105,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         *messages.columns, "_obj", device.alias("_device"), volume.alias("_volume"),
         part("year", DEFAULT_YEAR).alias("_y"), part("month", DEFAULT_MONTH).alias("_m"),
         part("day", DEFAULT_DAY).alias("_d"), part("hour", DEFAULT_HOUR).alias("_hour"), name.alias("_name"),
+        (f("year").isNotNull() & f("month").isNotNull() & f("day").isNotNull() & f("hour").isNotNull()).alias("_own_time"),
     )
     dated = typed.withColumn("_date", F.when(c("_y").isNotNull() & c("_m").isNotNull() & c("_d").isNotNull(),
                                              calendar_date(c("_y"), c("_m"), c("_d"))))
@@ -117,6 +119,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return evaluate_once(dated.select(
         *messages.columns,
         reason.alias("reason"),
+        c("_own_time").alias("own_time"),
         c("_date").alias("date"),
         c("_hour").cast("int").alias("hour"),
         c("_device").alias("atd_device_id"),

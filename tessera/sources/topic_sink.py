@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_TOPIC_SCHEMA = "topic string, key string, value string, offset long, timestamp timestamp, batch_id long, partition int"
+
 
 class FileTopicSink:
     """Topics as Parquet folders under ``root`` (one folder per topic)."""
@@ -23,15 +25,19 @@ class FileTopicSink:
     def path(self, topic: str) -> str:
         return f"{self.root}/{topic}"
 
-    def publish(self, rows: DataFrame, topic: str, batch_id: int | None = None) -> None:
+    def publish(self, rows: DataFrame, topic: str, batch_id: int | None = None, order: str | None = None) -> None:
         """Add ``rows`` to a topic. A batch with an id is written once: if it
         is there already, as when a stream repeats it after a failure, nothing
-        is added."""
+        is added. ``order`` names a column of whole numbers in which the rows
+        arrive: it gives their offsets, and they arrive a microsecond apart."""
         part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("value"), F.lit(self.partitions))) \
             .otherwise(F.pmod(F.xxhash64("key"), F.lit(self.partitions)))
+        place = F.lit(None).cast("long") if order is None else F.col(order).cast("long")
+        now = F.unix_micros(F.current_timestamp())
         out = rows.select(
             F.lit(topic).alias("topic"), part.cast("int").alias("partition"),
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+            place.alias("offset"), F.timestamp_micros(now + F.coalesce(place, F.lit(0))).alias("timestamp"),
         )
         if batch_id is None:
             out.withColumn("batch_id", F.lit(None).cast("long")) \
@@ -48,8 +54,14 @@ class FileTopicSink:
         return bool(done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done))
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        return spark.read.schema("topic string, key string, value string, batch_id long, partition int") \
-            .parquet(self.path(topic))
+        return spark.read.schema(_TOPIC_SCHEMA).parquet(self.path(topic))
+
+    def stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The topic's messages from its start, as a stream of message rows."""
+        reader = spark.readStream.schema(_TOPIC_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(self.path(topic)).select("partition", "offset", "key", "value", "topic", "timestamp")
 
 
 class KafkaTopicSink:

@@ -15,10 +15,12 @@ from tessera.functions.text import digits_only, strip_ascii, to_flag
 from tessera.functions.timefmt import parse_read_date
 from tessera.operators import dashboards, distributions, traffic
 from tessera.operators import degrees as deg
+from tessera.plans import traffic_batch
 from tessera.plans.degree_job import run_degree_job
 from tessera.plans.workspace import new_job_folder
-from tessera.sources import edge_text, metric_store, reading_messages as rm
+from tessera.sources import camera_export, edge_text, metric_store, metric_store as ms, reading_messages as rm
 from tessera.sources.run_files import read_distribution_text, read_run_files, tag_runs, with_parsed_pair
+from tests.oracle import rows_of_spark
 
 NOW = "2025-03-03 00:00:00"
 
@@ -432,3 +434,24 @@ def test_a_repeated_batch_is_published_once(spark):
     for batch in (0, 1, 1, None):
         sink.publish(rows, "readings", batch)
     assert sorted(str(r.batch_id) for r in sink.read(spark, "readings").collect()) == ["0", "0", "1", "1", "None", "None"]
+
+
+def test_csv_files_with_line_breaks_and_quotes_keep_their_rows_and_order(spark, tmp_path):
+    header = ",".join(camera_export.EXPORT_HEADER)
+    row = lambda name, day: f'r,1,,{name},NB,THRU,no,1,2025,1,{day},3,900,'
+    (tmp_path / "part-0.csv").write_text("\n".join([header, row('"a, ""b""\nc"', 1), row("first", 2), ""]))
+    (tmp_path / "part-1.csv").write_text("\n".join([header, row('"last\n\n"', 2)]))
+    (tmp_path / "part-2.csv").write_text(header + "\n")
+    rows = camera_export.read_export_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.intersection_name, r.day) for r in rows] == [('a, "b"\nc', "1"), ("first", "2"), ("last\n\n", "2")]
+
+
+def test_a_replayed_export_ends_with_the_batch_result(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/camera_counts.parquet")
+    now = "2025-03-03 00:00:00"
+    batch = traffic_batch.run_traffic_batch_job(spark, raw, new_job_folder(spark, "replay-batch"), now, now)
+    root = new_job_folder(spark, "replay-test")
+    for _ in range(2):  # started again, it neither publishes nor counts twice
+        job = traffic_batch.run_replay_job(spark, raw, root, now, max_files_per_trigger=2)
+    columns = [c for c in ms.SCHEMAS[ms.DAILY].replace(",", "").split()[::2] if c != "created_at"]
+    assert rows_of_spark(job.daily().select(*columns)) == rows_of_spark(batch.store.read(ms.DAILY).select(*columns))

@@ -17,6 +17,7 @@ CASES = [
     (q.match_users, q.MATCH_USERS_SQL, False),
     (q.indirect_follow_reach, q.INDIRECT_FOLLOW_REACH_SQL, False),
     (q.indirect_only_reach, q.INDIRECT_ONLY_REACH_SQL, False),
+    (q.follow_suggestions, q.FOLLOW_SUGGESTIONS_SQL, False),
     (q.undirected_triplets, q.UNDIRECTED_TRIPLETS_SQL, False),
     (q.triplet_sample, q.TRIPLET_SAMPLE_SQL, True),
     (q.detach_delete_vertices, q.DETACH_DELETE_VERTICES_SQL, False),

@@ -16,8 +16,9 @@ from tessera.plans import traffic_queries as tq
 from tessera.plans.workspace import new_job_folder
 from tessera.sources.metric_store import MetricStore
 from tessera.sources.topic_sink import FileTopicSink
+from tessera.streaming.topic_metrics import latest_metrics, publish_metrics
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
-from tests.oracle import rows_of_spark
+from tests.oracle import assert_same, duck, rows_of_spark
 
 
 def _same(a, b):
@@ -61,6 +62,16 @@ def test_split_batches_and_restart_give_the_batch_result(spark, odd_dir):
     _same(job.daily(), tq.daily_peak_sensor(spark, odd_dir))
 
 
+def test_topics_alone_tell_the_batch_result_for_any_split_and_restart(spark, odd_dir):
+    messages = spark.read.parquet(os.path.join(odd_dir, "reading_messages.parquet"))
+    source, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_job_folder(spark, "topics-restart-test")
+    for part in messages.randomSplit([1.0, 2.0], seed=3):
+        part.repartition(2).write.mode("append").parquet(source)
+        sink = FileTopicSink(f"{root}/topics")
+        publish_metrics(file_message_stream(spark, source, max_files_per_trigger=1), sink, f"{root}/checkpoints")
+    assert_same(latest_metrics(spark, sink), duck(odd_dir), sq.STREAM_TOPICS_ONLY_SQL)
+
+
 def test_stream_quarantine_and_final_availability(spark, odd_dir):
     _same(sq.stream_rejected_readings(spark, odd_dir), tq.rejected_readings(spark, odd_dir))
     _same(sq.stream_availability_full_day(spark, odd_dir), tq.availability_full_day(spark, odd_dir))

@@ -31,6 +31,8 @@ CASES = [
     (q.dashboard_hourly_volume, q.DASHBOARD_HOURLY_VOLUME_SQL),
     (q.conform_hourly_metrics, q.CONFORM_HOURLY_METRICS_SQL),
     (q.upsert_hourly_metrics, q.UPSERT_HOURLY_METRICS_SQL),
+    (q.sensor_outages, q.SENSOR_OUTAGES_SQL),
+    (q.metric_store_refresh_job, q.METRIC_STORE_REFRESH_SQL),
     (q.metric_table_counts, q.METRIC_TABLE_COUNTS_SQL),
 ]
 
