@@ -3,23 +3,26 @@
 Each page is read as text lines, one for each block element. Within a host,
 pages with different lines are put in the order of their URL paths, and each is
 aligned with the one before it (the first with the one after it) by the longest
-common subsequence of their lines. Lines that both have, in the same order, are
-the site's and not the page's, and are deleted. Pages with the same lines are
+common subsequence of their lines. Lines that both have, in the same order, may
+be the site's, and are deleted if they are. Pages with the same lines are
 aligned once, so copies do not hide what the site repeats.
 
-Markup is a check on that: menus, forms, notices and the like are never text,
-and if most of what a page marks as its article would be deleted, the other
-page is a version of the same article, which then stays.
+Markup and the rest of the site are a check on that. Menus, forms, notices and
+the like are never text. The neighbour may be another version of the same
+story, so on a page that marks no article a shared line is the site's only if
+most of its pages have it; a line within an article, if nearly all have it.
 
-Pages are dealt out in runs of that order, so a host with a large share of
-all pages is the work of many tasks; the pages next to a run's ends are sent
-along as neighbours.
+Only hashes of lines are compared and sent between tasks; the pages are read
+again for their texts. They are dealt out in runs of that order, so a host with
+a large share of all pages is the work of many tasks; the pages next to a run's
+ends are sent along as neighbours.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -144,51 +147,56 @@ def common_lines(a: list, b: list) -> list[int]:
     return sorted([*ends, *inner])
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's lines as one text, a 1 before those of its article and a 0
-    before others."""
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A number for each line of a page: its hash, odd if in the article."""
+    mark = lambda line, article: int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), "little", signed=True) & ~1 | article
     for batch in batches:
-        for low in range(0, batch.num_rows, 500):
-            part = batch.slice(low, 500)
-            lines = ["\n".join(f"{article:d}{line}" for line, article in text_lines(html.as_py())) for html in part.column(3)]
-            yield pa.RecordBatch.from_arrays([*part.columns[:3], part.column(4), pa.array(lines, pa.string())], ["page_id", "url", "host", "path", "lines"])
+        marks = [[mark(*line) for line in text_lines(html.as_py())] for html in batch.column(3)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(marks, pa.list_(pa.int64()))], ["page", "host", "path", "marks"])
 
 
-def page_text(lines: list[str], neighbour: list[str] | None) -> str:
-    """What is left of marked ``lines`` without those of ``neighbour``."""
-    shared = set(common_lines(lines, neighbour)) if neighbour else set()
-    article = {k for k, line in enumerate(lines) if line[0] == "1"}
-    if 2 * sum(len(lines[k]) for k in article & shared) > sum(len(lines[k]) for k in article):
-        shared -= article
-    return " ".join(line[1:] for k, line in enumerate(lines) if k not in shared)
+def site_lines(marks: list[int], neighbour: list[int], most: set[int], nearly_all: set[int]) -> list[int]:
+    """Places of a page's lines that are the site's: shared with its neighbour,
+    and held by enough of the site's pages."""
+    lines, marked = [m >> 1 for m in marks], any(m & 1 for m in marks)
+    shared = common_lines(lines, [m >> 1 for m in neighbour])
+    return [k for k in shared if (lines[k] in nearly_all if marks[k] & 1 else marked or lines[k] in most)]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of pages that come in the order of run, host and path. One page
-    is held back, as its neighbour may be the next."""
-    held = None  # (run, host, version, lines) without a neighbour yet
-    last = None
+def _site_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The site's lines of pages that come in the order of run, host and path.
+    One page is held back, as its neighbour may be the next."""
+    kind = pa.list_(pa.int32())
+    held = last = None
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        host, version, texts = zip(*rows) if rows else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(version, pa.int64()), pa.array(texts, pa.string())], ["host", "version", "text"])
+        version, places = zip(*rows) if rows else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(version, pa.int64()), pa.array(places, kind)], ["version", "site"])
 
     for batch in batches:
         rows = []
-        for run, host, version, text, own in zip(*(column.to_pylist() for column in batch.columns)):
-            lines = text.split("\n") if text else []
-            same = last is not None and last[:2] == (run, host)
+        for run, host, version, marks, own, most, nearly_all in zip(*(column.to_pylist() for column in batch.columns)):
+            page = (run, host), version, marks, set(most or ()), set(nearly_all or ())
             if held:
-                rows.append((*held[1:3], page_text(held[3], lines if held[:2] == (run, host) else None)))
+                if held[0] == page[0]:
+                    rows.append((held[1], site_lines(held[2], page[2], *held[3:])))
                 held = None
-            if own and same:
-                rows.append((host, version, page_text(lines, last[2])))
+            if own and last and last[0] == page[0]:
+                rows.append((version, site_lines(page[2], last[2], *page[3:])))
             elif own:
-                held = (run, host, version, lines)
-            last = (run, host, lines)
+                held = page
+            last = page
         yield batch_of(rows)
-    if held:
-        yield batch_of([(*held[1:3], page_text(held[3], None))])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, 500):
+            part, texts = batch.slice(low, 500), []
+            for html, site in zip(part.column(2), part.column(3).to_pylist()):
+                site = set(site or ())
+                texts.append(" ".join(line for k, (line, _) in enumerate(text_lines(html.as_py())) if k not in site))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
@@ -196,27 +204,37 @@ def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
     and ``text``, the page's main text: its lines, white space within a line
     as one space, joined by one space.
 
-    These are all lines that are neither in an element for other purposes nor
-    shared with the nearest page of the host that has different lines; an
-    article of which that page has more than half stays whole. Null html is an
-    empty page; pages without a URL count as one host. Repeated rows stay.
-    Other columns are ignored. ``runs`` is how many pieces the work is cut into.
+    These are all lines but those in an element for other purposes and those of
+    the site. The site's are shared with the nearest page of the host that has
+    different lines, and on more than half of its pages if the page marks no
+    article; a line of an article is the site's only on nine in ten of five
+    pages or more. Null html is an empty page; pages without a URL count as one
+    host. Repeated rows stay. Other columns are ignored. ``runs`` is how many
+    pieces the work is cut into.
     """
     spark = pages.sparkSession
     runs = runs or int(spark.conf.get("spark.sql.shuffle.partitions"))
     address = F.lower(F.coalesce("url", F.lit("")))
     host = F.regexp_extract(address, r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     path = F.regexp_replace(address, r"^(?:[a-z][a-z0-9+.-]*:)?//[^/?#]*", "")
-    parsed = settled(pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html", path.alias("path"))
-                     .mapInArrow(_parse, "page_id long, url string, host string, path string, lines string")
-                     .withColumn("version", F.xxhash64("lines")))
-    different = settled(parsed.groupBy("host", "version").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
-                        .select(F.struct("host", "path", "version").alias("key"), "lines"))
+    page = F.xxhash64(host, "html").alias("page")
+    marked = settled(pages.select(page, host.alias("host"), path.alias("path"), "html")
+                     .mapInArrow(_marks, "page long, host string, path string, marks array<long>").where("size(marks) > 0")
+                     .withColumn("version", F.xxhash64("host", "marks")))
+    different = settled(marked.groupBy("version").agg(F.min(F.struct("host", "path", "marks")).alias("p"))
+                        .select(F.struct("p.host", "p.path", "version").alias("key"), "p.marks"))
     # The first and last key of each run, from the addresses alone.
     ends = (different.select("key").repartitionByRange(runs, "key").groupBy(F.spark_partition_id().alias("run"))
             .agg(F.min("key").alias("first"), F.max("key").alias("last")).orderBy("first").collect())
     if not ends:
-        return parsed.select("page_id", "url", F.lit("").alias("text"))
+        return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.lit("").alias("text"))
+    # A line that more than half of a host's pages have is one of few: there are
+    # at most twice as many as a page has lines, however large the host is.
+    lines = different.select("key.host", F.explode(F.array_distinct(F.transform("marks", lambda m: F.shiftright(m, 1)))).alias("line"))
+    sizes = different.groupBy("key.host").agg(F.count(F.lit(1)).alias("pages"))
+    often = (lines.groupBy("host", "line").count().join(sizes, "host").where(2 * F.col("count") > F.col("pages")).groupBy("host").agg(
+        F.collect_list("line").alias("most"),
+        F.collect_list(F.when((F.col("pages") >= 5) & (10 * F.col("count") >= 9 * F.col("pages")), F.col("line"))).alias("nearly_all")))
     literal = lambda k: F.struct(F.lit(k["host"]).alias("host"), F.lit(k["path"]).alias("path"), F.lit(k["version"]).cast("long").alias("version"))
     starts = F.array(*[literal(e["first"]) for e in ends])
     keyed = different.withColumn("run", F.size(F.filter(starts, lambda s: s <= F.col("key"))) - 1)
@@ -226,6 +244,10 @@ def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
         F.col("run"), F.when(F.array_contains(lasts, F.col("key")) & (F.col("run") < len(ends) - 1), F.col("run") + 1),
         F.when(F.array_contains(starts, F.col("key")) & (F.col("run") > 0), F.col("run") - 1)))
     dealt = (keyed.withColumn("target", F.explode(targets)).withColumn("own", F.col("target") == F.col("run"))
+             .join(often, F.col("key.host") == F.col("host"), "left")
              .repartition(len(ends), "target").sortWithinPartitions("target", "key"))
-    texts = dealt.select("target", "key.host", "key.version", "lines", "own").mapInArrow(_texts, "host string, version long, text string")
-    return parsed.select("page_id", "url", "host", "version").join(texts, ["host", "version"]).select("page_id", "url", "text")
+    site = (dealt.select("target", "key.host", "key.version", "marks", "own", "most", "nearly_all")
+            .mapInArrow(_site_lines, "version long, site array<int>").where("size(site) > 0"))
+    site = marked.select("page", "version").distinct().join(site, "version").select("page", "site")
+    return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", page).join(site, "page", "left")
+            .select("page_id", "url", "html", "site").mapInArrow(_texts, "page_id long, url string, text string"))

@@ -25,6 +25,18 @@ def test_a_version_of_an_article_does_not_delete_it(spark):
     assert texts(spark, [page(1), page(2)]) == [f"A long paragraph that both have Edit {k}" for k in (1, 2)]
 
 
+def test_versions_of_a_story_without_an_article_keep_what_they_share(spark):
+    page = lambda k: f"<p>Site name</p><p>Story {k // 2}, a long paragraph</p><p>Edit {k}</p>"
+    assert texts(spark, [page(k) for k in range(8)]) == [f"Story {k // 2}, a long paragraph Edit {k}" for k in range(8)]
+
+
+def test_clashing_columns_repeated_rows_and_an_empty_table(spark):
+    rows = [(1, None, "<p>a</p>", "x")] * 2 + [(None, "http://other", None, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert sorted(map(str, (tuple(r) for r in main_texts(pages).collect()))) == ["(1, None, 'a')", "(1, None, 'a')", "(None, 'http://other', '')"]
+    assert main_texts(pages.limit(0)).collect() == []
+
+
 def test_only_whole_names_mark_an_aside():
     lines = lambda html: [line for line, _ in text_lines(html)]
     assert lines("<div class='content has-sidebar'><h1 class='entry-header'>Title</h1><p class='share-price'>Up</p></div>") == ["Title", "Up"]
