@@ -175,8 +175,8 @@ def _site_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         rows = []
-        for run, host, version, marks, own, most, nearly_all in zip(*(column.to_pylist() for column in batch.columns)):
-            page = (run, host), version, marks, set(most or ()), set(nearly_all or ())
+        for run, host, version, marks, own, often in zip(*(column.to_pylist() for column in batch.columns)):
+            page = (run, host), version, marks, {line >> 1 for line in often or ()}, {line >> 1 for line in often or () if line & 1}
             if held:
                 if held[0] == page[0]:
                     rows.append((held[1], site_lines(held[2], page[2], *held[3:])))
@@ -230,11 +230,12 @@ def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
         return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.lit("").alias("text"))
     # A line that more than half of a host's pages have is one of few: there are
     # at most twice as many as a page has lines, however large the host is.
-    lines = different.select("key.host", F.explode(F.array_distinct(F.transform("marks", lambda m: F.shiftright(m, 1)))).alias("line"))
-    sizes = different.groupBy("key.host").agg(F.count(F.lit(1)).alias("pages"))
-    often = (lines.groupBy("host", "line").count().join(sizes, "host").where(2 * F.col("count") > F.col("pages")).groupBy("host").agg(
-        F.collect_list("line").alias("most"),
-        F.collect_list(F.when((F.col("pages") >= 5) & (10 * F.col("count") >= 9 * F.col("pages")), F.col("line"))).alias("nearly_all")))
+    site_of = F.xxhash64("key.host").alias("of")
+    lines = different.select(site_of, F.explode(F.array_distinct(F.transform("marks", lambda m: F.shiftright(m, 1)))).alias("line"))
+    sizes = different.groupBy(site_of).agg(F.count(F.lit(1)).alias("pages"))
+    nearly_all = (F.col("pages") >= 5) & (10 * F.col("count") >= 9 * F.col("pages"))
+    often = (lines.groupBy("of", "line").count().where("count > 1").join(sizes, "of").where(2 * F.col("count") > F.col("pages"))
+             .groupBy("of").agg(F.collect_list(F.shiftleft("line", 1) + nearly_all.cast("long")).alias("often")))
     literal = lambda k: F.struct(F.lit(k["host"]).alias("host"), F.lit(k["path"]).alias("path"), F.lit(k["version"]).cast("long").alias("version"))
     starts = F.array(*[literal(e["first"]) for e in ends])
     keyed = different.withColumn("run", F.size(F.filter(starts, lambda s: s <= F.col("key"))) - 1)
@@ -244,9 +245,9 @@ def main_texts(pages: DataFrame, runs: int | None = None) -> DataFrame:
         F.col("run"), F.when(F.array_contains(lasts, F.col("key")) & (F.col("run") < len(ends) - 1), F.col("run") + 1),
         F.when(F.array_contains(starts, F.col("key")) & (F.col("run") > 0), F.col("run") - 1)))
     dealt = (keyed.withColumn("target", F.explode(targets)).withColumn("own", F.col("target") == F.col("run"))
-             .join(often, F.col("key.host") == F.col("host"), "left")
+             .join(often, site_of == F.col("of"), "left")
              .repartition(len(ends), "target").sortWithinPartitions("target", "key"))
-    site = (dealt.select("target", "key.host", "key.version", "marks", "own", "most", "nearly_all")
+    site = (dealt.select("target", "key.host", "key.version", "marks", "own", "often")
             .mapInArrow(_site_lines, "version long, site array<int>").where("size(site) > 0"))
     site = marked.select("page", "version").distinct().join(site, "version").select("page", "site")
     return (pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", page).join(site, "page", "left")
