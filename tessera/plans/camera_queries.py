@@ -9,8 +9,10 @@ SQL over a view named ``camera_counts``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.functions.text import MISSING_VALUE_TOKENS
+from tessera.functions.text import MISSING_VALUE_TOKENS, integer_part, is_decimal_text
+from tessera.operators import turning
 from tessera.plans import traffic_batch
 from tessera.plans.workspace import new_job_folder, read_table
 from tessera.sources import camera_export as cam
@@ -63,6 +65,20 @@ def camera_replay_job(spark: SparkSession, tables_dir: str, now: str = CLEAN_TIM
     return job.daily()
 
 
+def turning_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles by direction and movement in the busiest hour of each sensor's day.
+
+    Rows without a real read date or volume are left out. The export is cleaned
+    once: its quarter hours are written and read back.
+    """
+    clean = cam.clean_camera_counts(_raw(spark, tables_dir), F.lit(None).cast("timestamp_ntz"))
+    volume = F.when(is_decimal_text("volume"), integer_part("volume"))
+    readings = clean.withColumn("volume", volume).where("read_date is not null and volume is not null")
+    folder = f"{new_job_folder(spark, 'turning-movements')}/quarters"
+    turning.quarter_hours(readings).write.parquet(folder)
+    return turning.peak_movements(spark.read.parquet(folder))
+
+
 # --- the same results in SQL ------------------------------------------------
 
 _WS = r"[ \t\n\v\f\r]"
@@ -132,3 +148,22 @@ SELECT date, hour, atd_device_id, intersection_name, total AS total_hourly_volum
   CAST((CASE WHEN total >= 0 THEN (total * 200 + cnt) // (2 * cnt) ELSE -((-total * 200 + cnt) // (2 * cnt)) END)
        / 100.0 AS DECIMAL(10,2)) AS average_per_record
 FROM cells"""
+
+# A read date that is no real time stays null here.
+_DATED_CTE = CLEAN_CTE.replace(f"TIMESTAMP '{CLEAN_TIME}'", "NULL")
+
+TURNING_MOVEMENT_SQL = f"""WITH {_DATED_CTE}, q AS (
+  SELECT CAST(read_date AS DATE) AS date, atd_device_id AS id, direction, movement, heavy_vehicle,
+    hour(read_date) * 4 + minute(read_date) // 15 AS quarter,
+    coalesce(TRY_CAST(nullif(nullif(nullif(regexp_extract(volume, '^([+-]?[0-9]*)', 1), ''), '+'), '-') AS BIGINT), 0) AS vol
+  FROM clean WHERE read_date IS NOT NULL AND regexp_matches(volume, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
+), whole AS (SELECT date, id, quarter, sum(vol) AS vol FROM q GROUP BY ALL
+), hours AS (
+  SELECT date, id, s.start, sum(vol) AS peak, max(vol) AS highest FROM whole JOIN range(93) AS s(start)
+    ON quarter BETWEEN s.start AND s.start + 3 GROUP BY ALL
+), best AS (SELECT * FROM hours QUALIFY row_number() OVER (PARTITION BY date, id ORDER BY peak DESC, start) = 1)
+SELECT q.date, q.id AS atd_device_id, direction, movement, CAST(q.date AS TIMESTAMP) + to_minutes(15 * start) AS peak_start,
+  CAST(sum(vol) AS BIGINT) AS volume, CAST(sum(CASE WHEN heavy_vehicle THEN vol ELSE 0 END) AS BIGINT) AS heavy_volume,
+  peak / (4 * highest) AS peak_hour_factor
+FROM q JOIN best b ON q.date = b.date AND q.id = b.id AND quarter BETWEEN start AND start + 3 WHERE peak > 0
+GROUP BY q.date, q.id, direction, movement, start, peak, highest"""

@@ -15,6 +15,7 @@ from tessera.operators import messages as msg
 from tessera.plans import traffic_queries as _tq
 from tessera.plans.workspace import new_job_folder
 from tessera.sources.topic_sink import FileTopicSink
+from tessera.streaming.closed_hours import HOURLY, ClosedHoursJob
 from tessera.streaming.topic_metrics import latest_metrics, publish_metrics
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
 
@@ -84,6 +85,12 @@ def periodic_metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("batch_id", "topic", "partition", "value").orderBy("batch_id", "topic")
 
 
+def closed_hours_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly table of the job that closes hours for good, after its topic
+    has ended."""
+    job = ClosedHoursJob(spark, new_job_folder(spark, "closed-hours"))
+    job.finish(file_message_stream(spark, tables_dir, "reading_messages.parquet"))
+    return job.table(HOURLY)
 
 
 # --- the same results in SQL ------------------------------------------------
@@ -100,6 +107,13 @@ STREAM_TOPICS_ONLY_SQL = f"""SELECT 'hourly-rolling-metrics' AS topic, concat_ws
 UNION ALL SELECT 'daily-peak-metrics', CAST(date AS VARCHAR), peak_hour, CAST(peak_hour_volume AS BIGINT), NULL, NULL FROM ({_tq.DAILY_PEAK_HOUR_SQL})
 UNION ALL SELECT 'sensor-availability-metrics', concat_ws('|', date, atd_device_id), last_seen_hour, NULL, intersection_name, status
 FROM ({_tq.AVAILABILITY_ELAPSED_SQL})"""
+CLOSED_HOURS_SQL = f"""WITH {_tq.DECODED_CTE}, counted AS (
+  SELECT * FROM readings WHERE epoch_us("timestamp") <= epoch_us(CAST(date AS TIMESTAMP)) + (hour + 49) * 3600000000
+)
+SELECT date, hour, atd_device_id, arg_max(struct_pack(name := intersection_name), seq).name AS intersection_name,
+  CAST(sum(volume) AS BIGINT) AS total_hourly_volume, count(*) AS record_count,
+  {_tq._half_up_decimal("sum(volume)", "count(*)", "DECIMAL(10,2)")} AS average_per_record
+FROM counted GROUP BY date, hour, atd_device_id"""
 STREAM_PROGRESS_STATS_SQL = f"""WITH {_tq.DECODED_CTE}
 SELECT count(*) AS records_seen, count(*) FILTER (WHERE reason IS NULL) AS valid_records,
   count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_records,

@@ -13,13 +13,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import conform, dashboards, messages, traffic
+from tessera.operators import conform, dashboards, forecast, messages, traffic
 from tessera.plans.metric_refresh import refresh_metric_store
 from tessera.plans.workspace import new_job_folder, read_table
 from tessera.sources import metric_store, reading_messages as rm
 
 PEAK_LOOKUP_DAY = _dt.date(2025, 2, 14)
 LOAD_TIME = "2025-03-03 00:00:00"
+FORECAST_START = _dt.date(2025, 2, 24)
 DASHBOARD_FROM = "2025-01-25 00:00:00"
 DASHBOARD_TO = "2025-02-05 23:00:00"
 
@@ -156,6 +157,14 @@ def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.sensor_outages(decoded_messages(spark, tables_dir).where("reason is null and own_time"))
 
 
+def volume_forecast_job(spark: SparkSession, tables_dir: str, start: _dt.date = FORECAST_START) -> DataFrame:
+    """Expected volume of every sensor in each hour of the week from ``start``,
+    from what was measured before it."""
+    folder = f"{new_job_folder(spark, 'volume-forecast')}/pattern"
+    forecast.weekly_pattern(cells(spark, tables_dir), start).write.parquet(folder)
+    return forecast.forecast_week(spark.read.parquet(folder), start)
+
+
 def metric_store_refresh_job(spark: SparkSession, tables_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
     """Merge new readings into a store that holds the stored hourly table, and
     make all three tables anew as one unit; returns the daily peaks."""

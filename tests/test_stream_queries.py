@@ -3,6 +3,7 @@ split into micro-batches and across a restart."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -16,6 +17,7 @@ from tessera.plans import traffic_queries as tq
 from tessera.plans.workspace import new_job_folder
 from tessera.sources.metric_store import MetricStore
 from tessera.sources.topic_sink import FileTopicSink
+from tessera.streaming.closed_hours import HOURLY, LATE, REJECTED, ClosedHoursJob
 from tessera.streaming.topic_metrics import latest_metrics, publish_metrics
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -97,3 +99,46 @@ def test_a_failed_batch_is_repaired_by_its_replay(spark, odd_dir, monkeypatch):
     _same(job.hourly(), tq.hourly_sensor_metrics(spark, odd_dir))
     _same(job.daily(), tq.daily_peak_metrics(spark, odd_dir))
     _same(job.availability(), tq.availability_elapsed(spark, odd_dir))
+
+
+def test_hours_are_closed_once_for_any_split_and_restart(spark, odd_dir):
+    messages = spark.read.parquet(os.path.join(odd_dir, "reading_messages.parquet"))
+    source, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_job_folder(spark, "closed-hours-test")
+    slots = messages.withColumn("_slot", F.ntile(3).over(Window.orderBy("timestamp", "partition", "offset")))
+    closed = []
+    for slot in (1, 2, 3):
+        slots.where(F.col("_slot") == slot).drop("_slot").coalesce(1).write.mode("append").parquet(source)
+        job = ClosedHoursJob(spark, root)
+        job.run_available(file_message_stream(spark, source, max_files_per_trigger=1))
+        closed.append(job.table(HOURLY).count())
+    hourly, *_ = job.finish(file_message_stream(spark, source, max_files_per_trigger=1))
+    assert 0 < closed[0] < closed[1] < closed[2]
+    assert hourly.lastProgress.stateOperators[0].numRowsTotal == 0
+    assert_same(job.table(HOURLY), duck(odd_dir), sq.CLOSED_HOURS_SQL)
+    counted = job.table(HOURLY).agg(F.sum("record_count")).first()[0]
+    assert counted + job.table(LATE).count() == tq.normalize_readings(spark, odd_dir).count()
+    _same(job.table(REJECTED), tq.rejected_readings(spark, odd_dir))
+
+
+def test_closed_hours_equal_sql(spark, sf_small):
+    assert_same(sq.closed_hours_stream_job(spark, sf_small), duck(sf_small), sq.CLOSED_HOURS_SQL)
+
+
+def test_readings_count_until_two_days_after_their_hour(spark):
+    # Messages made up for the test: (arrival, hour of 1 February, volume, name).
+    sent = [("2025-02-01 08:20:00", 8, 5, "old"), ("2025-02-03 09:00:00", 8, 7, "new"), ("2025-02-03 09:00:00.000001", 8, 11, "late"),
+            ("2025-02-03 09:30:00", 23, 2, None), ("2025-02-03 10:00:00", 24, 1, "no hour")]
+    values = [json.dumps({"ATD Device ID": 1, "Volume": volume, "Year": 2025, "Month": 2, "Day": 1, "Hour": hour, "Intersection Name": name})
+              for _, hour, volume, name in sent]
+    rows = [(0, n, "1", value, "readings", at) for n, ((at, *_), value) in enumerate(zip(sent, values))]
+    source, job = tempfile.mkdtemp(prefix="run-", dir="/tmp"), ClosedHoursJob(spark, new_job_folder(spark, "closed-hours-test"))
+    (spark.createDataFrame(rows, "partition int, offset bigint, key string, value string, topic string, at string")
+     .withColumn("timestamp", F.col("at").cast("timestamp")).drop("at").write.mode("append").parquet(source))
+    job.run_available(file_message_stream(spark, source))
+    assert job.table(HOURLY).count() == 0
+    hourly, *_ = job.finish(file_message_stream(spark, source))
+    totals = job.table(HOURLY).select("hour", "intersection_name", "total_hourly_volume", "record_count").collect()
+    assert sorted(map(tuple, totals)) == [(8, "new", 12, 2), (23, None, 2, 1)]
+    assert [r.volume for r in job.table(LATE).collect()] == [11]
+    assert [r.reason for r in job.table(REJECTED).collect()] == ["bad_hour"]
+    assert hourly.lastProgress.stateOperators[0].numRowsTotal == 0

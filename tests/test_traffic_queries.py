@@ -74,6 +74,7 @@ CAMERA_CASES = [
     ("profile_camera_counts", "PROFILE_CAMERA_COUNTS_SQL"),
     ("first_camera_counts", "FIRST_CAMERA_COUNTS_SQL"),
     ("traffic_batch_job", "TRAFFIC_BATCH_JOB_SQL"),
+    ("turning_movement_job", "TURNING_MOVEMENT_SQL"),
 ]
 
 
