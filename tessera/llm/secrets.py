@@ -84,14 +84,25 @@ def find_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame:
     """``docs`` with every live-looking credential in ``text`` replaced by
-    ``mark``; widely copied examples and all other rows and columns stay as
-    they are. Options are those of ``find_secrets``."""
+    ``mark`` where it was found; equal words elsewhere, widely copied examples
+    and all other rows and columns stay as they are. Options are those of ``find_secrets``."""
     # Equal texts hold the same credentials; ids may be missing or shared.
     version = F.xxhash64("text").alias("version")
+    # Each match ends with its credential.
+    place = F.struct((F.col("s.end") - F.length("s.value")).alias("start"), "s.end")
     live = (find_secrets(docs.withColumn("doc_id", F.struct("doc_id", version)), **options)
             .select("doc_id.version", F.explode("secrets").alias("s")).where("s.live")
-            .groupBy("version").agg(F.array_sort(F.collect_set("s.value"), lambda a, b: F.length(b) - F.length(a)).alias("values")))
+            .groupBy("version").agg(F.sort_array(F.collect_set(place)).alias("places")))
     whole = docs.select(version, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = whole.join(live, "version", "left")
-    clean = F.aggregate(F.coalesce("values", F.array().cast("array<string>")), F.col("row.text"), lambda t, v: F.replace(t, v, F.lit(mark)))
-    return joined.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    text = F.col("row.text")
+
+    def hide(done: Column, place: Column) -> Column:
+        # A place that overlaps the one before it shares its mark.
+        before = F.concat(done["clean"], F.substring(text, done["at"] + 1, place["start"] - done["at"]), F.lit(mark))
+        return F.struct(F.greatest(done["at"], place["end"]).alias("at"),
+                        F.when(place["start"] >= done["at"], before).otherwise(done["clean"]).alias("clean"))
+
+    clean = F.aggregate("places", F.struct(F.lit(0).alias("at"), F.lit("").alias("clean")), hide,
+                        lambda done: F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text))))
+    return joined.select(*[F.coalesce(clean, text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
