@@ -30,14 +30,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
 from tessera.llm.text import SPACED, byte_views, mix, settled, shingles, word_hashes
 
 #: Largest size of a band by its smallest.
-_BAND = 1.5
+_BAND = 3
 #: Differences up to which parts are split twice.
 _SMALL = 40
 #: Shingles of a block of a group, about; a task holds two blocks.
@@ -45,6 +45,8 @@ _BLOCK_SHINGLES = 1_000_000
 #: Sets on which common shingles are counted, about; how many of them must hold
 #: one, and how many such shingles are kept.
 _SAMPLE, _OFTEN, _MOST_COMMON = 10_000, 10, 100_000
+#: Bits for each key that rows are sifted by, and for all of them at most.
+_KEY_BITS, _MOST_BITS = 16, 1 << 27
 #: A shingle that is not common weighs more than all common ones of a part.
 _RARE = 1 << 20
 
@@ -60,8 +62,10 @@ def signatures(elements: np.ndarray, percent: int, common: np.ndarray | None = N
     that many sets hold, and must be the same for all sets.
 
     Of all signatures for a band, two similar sets have more in common than are
-    left out. Each set leaves out those that weigh least; the heaviest that
-    they have in common stays in both, since it weighs the same in both.
+    left out. Each set leaves out those that weigh least, by their hashes if
+    they weigh the same; the heaviest that they have in common stays in both,
+    since it weighs the same in both. How many a set leaves out depends on its
+    own size: no set similar to it differs from it in more than ``most``.
     """
     size = len(elements)
     weight = np.full(size, _RARE)
@@ -69,11 +73,12 @@ def signatures(elements: np.ndarray, percent: int, common: np.ndarray | None = N
         weight[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements] = 1
     spread = mix(elements)
     band = lambda total: int(math.log(total) / math.log(_BAND) + 1e-9)
-    found = []
-    for b in range(band(size + math.ceil(size * percent / 100 - 1e-6)), band(size + int(size * 100 / percent + 1e-6)) + 1):
+    found, largest = [], size + int(size * 100 / percent + 1e-6)
+    for b in range(band(size + math.ceil(size * percent / 100 - 1e-6)), band(largest) + 1):
         k = differing(_BAND ** (b + 1), percent)
+        most = differing(min(_BAND ** (b + 1), largest), percent)
         twice = k <= _SMALL
-        outer = k + 1 if twice else 2 * k + 1
+        outer = k + 1 if twice else k + k // 4 + 1
         parts = 3 * outer if twice else outer
         part = ((elements >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         total = np.zeros(parts, np.uint64)
@@ -82,12 +87,11 @@ def signatures(elements: np.ndarray, percent: int, common: np.ndarray | None = N
         if twice:  # a part without its first, second or third third
             total, held = ((x.reshape(-1, 3).sum(axis=1, keepdims=True) - x.reshape(-1, 3)).ravel() for x in (total, held))
             # A first difference in a part spoils two signatures, a second one the third.
-            spare = parts - 2 * min(k, outer) - max(0, k - outer) - 1
+            spare = parts - 2 * most - 1
         else:
-            spare = parts - k - 1
-        kept = held >= np.partition(held, spare)[spare]
+            spare = parts - most - 1
         sign = mix(total + np.uint64(b * 1_000_003) + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        found.append(sign[kept])
+        found.append(sign[np.lexsort((sign, held))[spare:]])
     return np.concatenate(found)
 
 
@@ -100,6 +104,24 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.bincount(part, mix(elements) >> np.uint64(56), minlength=parts).astype(np.int64).astype(np.uint8)
 
 
+def sifted(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``rows`` with the column ``maybe``: false only where ``key`` is not in
+    the first column of ``keys``, and for few others true.
+
+    A join can thus leave most long rows where they are. Every task gets a bit
+    for each hash of a key; 16 MB are enough for any number of keys, but rule
+    out fewer rows if there are many.
+    """
+    keys = keys.select(F.xxhash64(keys.columns[0]).alias("slot"))
+    bits = max(1 << 15, min(_MOST_BITS, 1 << (_KEY_BITS * keys.count()).bit_length()))
+    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+    places = lambda slot: [F.shiftright(slot, 15).alias("part"), F.pmod(slot, F.lit(1 << 15)).alias("place")]
+    maps = keys.select(*places(F.pmod("slot", F.lit(bits)))).groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(place div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, F.pmod("place", F.lit(8)).cast("int")) == 1, F.lit(False))
+    return rows.select("*", *places(slot)).join(F.broadcast(maps), "part", "left").select(*rows.columns, found.alias("maybe"))
+
+
 def _elements(text: np.ndarray, width: int) -> np.ndarray:
     return np.unique(shingles(word_hashes(text, SPACED), width))
 
@@ -266,7 +288,8 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = settled(one.join(groups, "content").groupBy("content", "component").agg(F.min("one").alias("one")).select("content", "component", "one.*"))
     groups = _linked(members, percent)
     members = settled(members.drop("component").join(groups, "content"))
-    sets = (named.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
+    texts = sifted(named.select("doc_id", "text"), F.col("doc_id"), members.select("doc_id")).where("maybe")
+    sets = (texts.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
             .mapInArrow(_sets(width), "content long, elements binary").dropDuplicates(["content"]))
     linked = _linked(members, percent, sets)
     return plain.join(linked, "content", "left").select("doc_id", "n_shingles", "version", F.coalesce("component", "content").alias("class"))
@@ -295,9 +318,15 @@ def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Different texts with the same id are different documents. A row with the
     id and text of another is dropped; rows without an id all stay.
     """
-    alone = lambda c: F.when(F.col("class").isNull(), F.col(c))
-    kept = (_classes(docs, width, percent).where("doc_id is not null").groupBy("class", alone("doc_id"), alone("version"))
-            .agg(F.min(F.struct("doc_id", "version")).alias("kept")).select("kept.*"))
-    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    rows = rows.join(kept, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"]).select("row.*")
-    return rows.unionAll(docs.where("doc_id is null"))
+    alone = lambda c: F.when(F.col("class").isNull(), F.col(c)).alias(c)
+    named = settled(_classes(docs, width, percent).where("doc_id is not null")
+                    .select(F.struct("class", alone("doc_id"), alone("version")).alias("group"), F.struct("doc_id", "version").alias("name")))
+    groups = named.groupBy("group").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("rows"))
+    several = settled(named.join(groups.where("rows > 1").select("group"), "group").select("name"))
+    # Only rows that may have a copy are sent to be compared with those to keep.
+    version = F.xxhash64("text")
+    rows = docs.select(F.struct("doc_id", version.alias("version")).alias("name"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = sifted(rows, F.col("name"), several)
+    single = F.col("name.doc_id").isNull() | ~F.col("maybe")
+    kept = rows.where(~single).join(groups.select("name"), "name", "left_semi").dropDuplicates(["name"])
+    return rows.where(single).select("row.*").unionAll(kept.select("row.*"))
