@@ -14,21 +14,14 @@ that are still open.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators import traffic
 from tessera.sources import reading_messages as rm
 
 GRACE = "48 hours"
 HOURLY, LATE, REJECTED = "closed_hours", "late_readings", "rejected_readings"
-_STATE = "total bigint, readings bigint, name string, moment timestamp, partition int, offset bigint"
-_CELL = "date date, hour int, atd_device_id bigint, intersection_name string, total_hourly_volume bigint, record_count bigint"
-_ARRIVAL = ["timestamp", "partition", "offset"]
 
 
 def with_closing_time(decoded: DataFrame, grace: str = GRACE) -> DataFrame:
@@ -38,24 +31,20 @@ def with_closing_time(decoded: DataFrame, grace: str = GRACE) -> DataFrame:
     return decoded.withColumn("closes", F.when(F.col("reason").isNull(), end + F.expr(f"interval {grace}")))
 
 
-def _add_or_close(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new readings to an hour's totals, or give its row when its time is up."""
-    date, hour, sensor, closes = key
-    if state.hasTimedOut:
-        total, readings, name, *_ = state.get
-        state.remove()
-        yield pd.DataFrame({"date": [date], "hour": [hour], "atd_device_id": [sensor], "intersection_name": [name],
-                            "total_hourly_volume": [total], "record_count": [readings]})
-        return
-    total, readings, name, *last = state.get if state.exists else (0, 0, None)
-    for rows in batches:
-        total, readings = total + int(rows["volume"].sum()), readings + len(rows)
-        newest = rows.sort_values(_ARRIVAL).iloc[-1]
-        arrival = [newest["timestamp"].to_pydatetime(), int(newest["partition"]), int(newest["offset"])]
-        if not last or arrival > last:
-            last, name = arrival, None if pd.isna(newest["intersection_name"]) else newest["intersection_name"]
-    state.update((total, readings, name, *last))
-    state.setTimeoutTimestamp(int(closes))
+def closed_cells(messages: DataFrame, grace: str, disorder: str) -> DataFrame:
+    """A row for each hour with a counted reading, once the stream's time has
+    passed the moment at which the hour closes."""
+    # An aggregate closes a group when the watermark passes a time in its key,
+    # here the moment after the hour closes. It is never earlier than its
+    # message, so the lower watermark, which counts, is that of the messages'
+    # own times. These rows are only there for it and drop out behind it.
+    moment = F.expr("interval 1 millisecond")
+    timed = with_closing_time(rm.decode_messages(messages), grace)
+    hours = timed.withColumn("due", F.greatest("timestamp", "closes") + moment).withWatermark("due", "0 seconds")
+    times = messages.select(F.col("timestamp").alias("due"), F.col("timestamp").alias("closes")).withWatermark("due", disorder)
+    # A condition on the watermark's own time stays behind it.
+    counts = F.coalesce(F.col("due") == F.col("closes") + moment, F.lit(False))
+    return traffic.hourly_cells(hours.unionByName(times, allowMissingColumns=True).where(counts), ("due",))
 
 
 class ClosedHoursJob:
@@ -72,14 +61,7 @@ class ClosedHoursJob:
         # The end of the topic is a message without a value that only moves time on.
         clock = self.spark.readStream.schema(rm.MESSAGE_SCHEMA).parquet(ends)
         columns = clock.columns
-        timed = with_closing_time(rm.decode_messages(messages.select(*columns).unionByName(clock)), self.grace)
-        # One condition on both times: one on the closing time alone would be
-        # moved before the watermark, which then missed the other messages.
-        counts = F.coalesce(F.col("timestamp") <= F.col("closes"), F.lit(False))
-        hours = (timed.withWatermark("timestamp", self.disorder).where(counts)
-                 .select(*_ARRIVAL, "volume", "intersection_name", *traffic.CELL_KEY, F.unix_millis("closes").alias("closes"))
-                 .groupBy(*traffic.CELL_KEY, "closes")
-                 .applyInPandasWithState(_add_or_close, _CELL, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
+        hours = closed_cells(messages.select(*columns).unionByName(clock), self.grace, self.disorder)
         readings = with_closing_time(rm.decode_messages(messages), self.grace)
         late = readings.where(F.col("timestamp") > F.col("closes")).select(*rm.READING_COLUMNS)
         tables = {HOURLY: traffic.hourly_sensor_metrics(hours), LATE: late, REJECTED: rm.rejected_readings(readings)}

@@ -17,7 +17,7 @@ from tessera.plans import traffic_queries as tq
 from tessera.plans.workspace import new_job_folder
 from tessera.sources.metric_store import MetricStore
 from tessera.sources.topic_sink import FileTopicSink
-from tessera.streaming.closed_hours import HOURLY, LATE, REJECTED, ClosedHoursJob
+from tessera.streaming.closed_hours import GRACE, HOURLY, LATE, REJECTED, ClosedHoursJob, closed_cells
 from tessera.streaming.topic_metrics import latest_metrics, publish_metrics
 from tessera.streaming.traffic_stream import StreamPaths, TrafficStreamJob, file_message_stream
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -124,6 +124,12 @@ def test_closed_hours_equal_sql(spark, sf_small):
     assert_same(sq.closed_hours_stream_job(spark, sf_small), duck(sf_small), sq.CLOSED_HOURS_SQL)
 
 
+def test_hours_close_without_python_work_for_each(spark, sf_small):
+    cells = closed_cells(spark.read.parquet(os.path.join(sf_small, "reading_messages.parquet")), GRACE, "1 hour")
+    plan = cells._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_readings_count_until_two_days_after_their_hour(spark):
     # Messages made up for the test: (arrival, hour of 1 February, volume, name).
     sent = [("2025-02-01 08:20:00", 8, 5, "old"), ("2025-02-03 09:00:00", 8, 7, "new"), ("2025-02-03 09:00:00.000001", 8, 11, "late"),
