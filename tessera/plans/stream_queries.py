@@ -82,7 +82,7 @@ def periodic_metric_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select("batch_id", "topic", "partition", "value").orderBy("batch_id", "topic")
+    return out.select("batch_id", "topic", "partition", "value").orderBy("batch_id", "topic", "value")
 
 
 def closed_hours_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,3 +148,8 @@ def test_readings_count_until_two_days_after_their_hour(spark):
     assert [r.volume for r in job.table(LATE).collect()] == [11]
     assert [r.reason for r in job.table(REJECTED).collect()] == ["bad_hour"]
     assert hourly.lastProgress.stateOperators[0].numRowsTotal == 0
+
+
+def test_snapshots_are_sorted_by_their_messages_too(spark, sf_small):
+    rows = [(r.batch_id, r.topic, r.value) for r in sq.periodic_metric_snapshots(spark, sf_small).collect()]
+    assert rows and rows == sorted(rows)
