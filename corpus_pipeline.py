@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import contaminated, find_benchmark_passages
 from tessera.llm.languages import identify_languages, train_languages
-from tessera.llm.near_duplicates import without_copies
+from tessera.llm.near_duplicates import sifted, without_copies
 from tessera.llm.packing import cut_documents, place_pieces
 from tessera.llm.queries import tokenizer_file
 from tessera.llm.secrets import redact_secrets
+from tessera.llm.text import settled
 from tessera.plans.workspace import new_job_folder, table_path
 
 
@@ -42,8 +43,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     # Texts are told apart by their hash, as ids may be missing or shared.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     found = find_benchmark_passages(texts, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    bad = found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, F.xxhash64("text") == F.col("bad"), "left_anti")
+    bad = settled(found.where(contaminated(F.size("hit_words"), F.col("n_words"))).select(F.col("doc_id").alias("version")).distinct())
+    # Only documents that may be among these are sent to be compared with them.
+    rows = sifted(docs.select(F.xxhash64("text").alias("version"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), F.col("version"), bad)
+    return rows.where("not maybe").select("row.*").unionAll(rows.where("maybe").join(bad, "version", "left_anti").select("row.*"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -191,19 +191,19 @@ def place_pieces(pieces: DataFrame, window: int = 2048) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     numbered = keyed.withColumn("_in_part", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1)
-    table: dict[int, list[tuple[int, int, int, int]]] = {}
+    table: dict[int, list[dict[str, int]]] = {}
     taken: dict[int, int] = {}
     sequence = 0
     for filling, times in plan_fillings(by_length, window):
         offset = 0
         for length, n in filling:
-            table.setdefault(length, []).append((taken.get(length, 0), n, sequence, offset))
+            table.setdefault(length, []).append({"first": taken.get(length, 0), "n": n, "sequence": sequence, "offset": offset})
             taken[length] = taken.get(length, 0) + n * times
             offset += length * n
         sequence += times
-    slot_rows = spark.createDataFrame(
-        list(table.items()),
-        "length long, _slots array<struct<first: long, n: long, sequence: long, offset: long>>")
+    slot = pa.struct([(name, pa.int64()) for name in ("first", "n", "sequence", "offset")])
+    # An Arrow table needs no Python workers, which executors would keep beside those that tokenize.
+    slot_rows = spark.createDataFrame(pa.table({"length": pa.array(table, pa.int64()), "_slots": pa.array(table.values(), pa.list_(slot))}))
     placed = (numbered.join(before, ["length", "_part"]).join(F.broadcast(slot_rows), "length")
               .withColumn("_number", F.col("_before") + F.col("_in_part"))
               .withColumn("_slot", F.element_at(F.filter("_slots", lambda s: s["first"] <= F.col("_number")), -1))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.near_duplicates import sifted
 from tessera.llm.text import settled
 
 #: Kind, pattern, group that holds the credential, its least length, and what
@@ -90,11 +91,13 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFr
     version = F.xxhash64("text").alias("version")
     # Each match ends with its credential.
     place = F.struct((F.col("s.end") - F.length("s.value")).alias("start"), "s.end")
-    live = (find_secrets(docs.withColumn("doc_id", F.struct("doc_id", version)), **options)
-            .select("doc_id.version", F.explode("secrets").alias("s")).where("s.live")
-            .groupBy("version").agg(F.sort_array(F.collect_set(place)).alias("places")))
+    live = settled(find_secrets(docs.withColumn("doc_id", F.struct("doc_id", version)), **options)
+                   .select("doc_id.version", F.explode("secrets").alias("s")).where("s.live")
+                   .groupBy("version").agg(F.sort_array(F.collect_set(place)).alias("places")))
     whole = docs.select(version, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = whole.join(live, "version", "left")
+    # Only texts that may hold a credential are sent to where its places are.
+    whole = sifted(whole, F.col("version"), live)
+    joined = whole.where("maybe").join(live, "version", "left")
     text = F.col("row.text")
 
     def hide(done: Column, place: Column) -> Column:
@@ -105,4 +108,5 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFr
 
     clean = F.aggregate("places", F.struct(F.lit(0).alias("at"), F.lit("").alias("clean")), hide,
                         lambda done: F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text))))
-    return joined.select(*[F.coalesce(clean, text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    hidden = joined.select(*[F.coalesce(clean, text).alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return whole.where("not maybe").select("row.*").unionAll(hidden)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -35,3 +37,23 @@ def test_rows_without_id_are_cleaned_too(spark, docs_of, tmp_path):
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(r.text for r in corpus_pipeline.hide_secrets(spark, kept, str(tmp_path)).collect()) == ["clean", "password=[SECRET]"]
+
+
+def test_rows_to_keep_as_they_are_stay_where_they_are(spark, docs_of, tmp_path):
+    passage = " ".join(f"item{k}" for k in range(20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # The credential is made up for the test.
+    docs = docs_of([(k, f"clean text {k}") for k in range(40)] + [(40, passage), (41, "password=hunter2hunter2")])
+    docs = docs.repartition(7).withColumn("place", F.spark_partition_id()).localCheckpoint()
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        for stage, gone in ((corpus_pipeline.drop_contaminated, 40), (corpus_pipeline.hide_secrets, None)):
+            rows = stage(spark, docs, str(tmp_path)).withColumn("now", F.spark_partition_id()).collect()
+            assert {r.doc_id for r in rows} == set(range(42)) - {gone}
+            assert all(r.place == r.now for r in rows if r.doc_id < 40)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
