@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import ALPHANUMERIC, byte_views, settled, word_hashes
+from tessera.llm.text import ALPHANUMERIC, byte_views, map_texts, settled, word_hashes
 
 #: Benchmark bytes held by a task at a time, about.
 BLOCK_BYTES = 8_000_000
@@ -146,10 +146,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
         vocabulary = np.unique(np.concatenate([w for _, w in words] or [np.empty(0, np.uint64)]))
         counts = {}
         if len(vocabulary):
-            counted = docs.select("text").mapInArrow(_counter(vocabulary), "word long, n long")
+            counted = map_texts(docs.select("text"), _counter(vocabulary), "word long, n long")
             counts = {r.word % 2**64: r.n for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-        marked = texts.mapInArrow(
-            _marker(WindowIndex(words, width, counts), block == 0),
+        marked = map_texts(
+            texts, _marker(WindowIndex(words, width, counts), block == 0),
             f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_hash long, n_words long, hit_words array<int>, items array<string>, copies int")
         found = marked if found is None else found.unionAll(marked)
     one = found.groupBy("doc_id", "text_hash").agg(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
-from tessera.llm.text import LOWER, byte_views, word_bounds
+from tessera.llm.text import LOWER, byte_views, map_texts, word_bounds
 
 #: Feature weights for each language.
 SIZE = 1 << 17
@@ -241,5 +241,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_rows: bool =
         whole = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")]
     # The text itself is sent once.
     text = F.when(F.col("text").rlike(r"\p{L}"), F.lit(True) if with_rows else F.col("text")).alias("text")
-    found = docs.select("doc_id", text, *whole).mapInArrow(_label(model), schema)
+    found = map_texts(docs.select("doc_id", text, *whole), _label(model), schema)
     return found.withColumn("lang_pred", F.coalesce("lang_pred", F.lit("und")))

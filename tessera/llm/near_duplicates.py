@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.text import SPACED, byte_views, mix, settled, shingles, word_hashes
+from tessera.llm.text import SPACED, byte_views, map_texts, mix, settled, shingles, word_hashes
 
 #: Largest size of a band by its smallest.
 _BAND = 3
@@ -157,7 +157,7 @@ def _common_shingles(named: DataFrame, plain: DataFrame, width: int) -> np.ndarr
     part = min(1.0, _SAMPLE / max(1, plain.count()))
     chosen = (plain.where("content is not null").where(F.pmod("content", F.lit(1 << 30)) < int(part * (1 << 30)))
               .groupBy("content").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    found = (named.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(_shingles(width), "element long")
+    found = (map_texts(named.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"), _shingles(width), "element long")
              .groupBy("element").count().where(F.col("count") >= _OFTEN).orderBy(F.desc("count"), "element").limit(_MOST_COMMON))
     return np.sort(np.array([r.element for r in found.select("element").collect()], np.int64).view(np.uint64))
 
@@ -274,12 +274,12 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     named = docs.where("doc_id is not null")
-    plain = settled(docs.mapInArrow(_contents(width), f"doc_id {kind}, n_shingles long, content long, version long, sketch binary")
+    plain = settled(map_texts(docs, _contents(width), f"doc_id {kind}, n_shingles long, content long, version long, sketch binary")
                     .withColumn("content", F.expr("if(doc_id is null, null, content)")))
 
     # Each set is paired with the first of those that share a signature.
     common = _common_shingles(named, plain, width)
-    signed = named.select("text").mapInArrow(_signs(width, percent, common), "sign long, content long")
+    signed = map_texts(named.select("text"), _signs(width, percent, common), "sign long, content long")
     first = F.first("content").over(Window.partitionBy("sign").orderBy("content"))
     groups = components(signed.select(F.col("content").alias("a"), first.alias("b"))).withColumnRenamed("node", "content")
 
@@ -289,8 +289,8 @@ def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     groups = _linked(members, percent)
     members = settled(members.drop("component").join(groups, "content"))
     texts = sifted(named.select("doc_id", "text"), F.col("doc_id"), members.select("doc_id")).where("maybe")
-    sets = (texts.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
-            .mapInArrow(_sets(width), "content long, elements binary").dropDuplicates(["content"]))
+    sets = map_texts(texts.join(members.select("doc_id"), "doc_id", "left_semi").select("text"),
+                     _sets(width), "content long, elements binary").dropDuplicates(["content"])
     linked = _linked(members, percent, sets)
     return plain.join(linked, "content", "left").select("doc_id", "n_shingles", "version", F.coalesce("component", "content").alias("class"))
 

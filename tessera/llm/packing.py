@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.text import settled
+from tessera.llm.text import map_texts, settled
 
 #: Words whose ids a task remembers before it starts afresh.
 _KNOWN_WORDS = 300_000
@@ -131,8 +131,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     last = "ids binary" if with_ids else "ids_crc32 long"
-    return docs.select("doc_id", "text").mapInArrow(
-        _pieces(os.fspath(tokenizer), end_id, window, with_ids), f"doc_id {kind}, start long, length long, doc_tokens long, {last}")
+    return map_texts(
+        docs.select("doc_id", "text"), _pieces(os.fspath(tokenizer), end_id, window, with_ids), f"doc_id {kind}, start long, length long, doc_tokens long, {last}")
 
 
 def plan_fillings(counts: dict[int, int], window: int) -> list[tuple[list[tuple[int, int]], int]]:

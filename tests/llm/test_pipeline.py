@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tessera.llm.text import SENT_SETTING
 
 
 def test_stages_on_the_odd_tables(spark, odd_dir):
@@ -57,3 +59,21 @@ def test_rows_to_keep_as_they_are_stay_where_they_are(spark, docs_of, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_texts_are_sent_a_few_megabytes_at_a_time(spark, docs_of):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    docs = docs_of([(k, f"text {k}") for k in range(3000)]).coalesce(1).withColumn("text", F.repeat("text", 1000))
+    before = spark.conf.get(SENT_SETTING, None)
+    try:
+        for own, least, most in ((None, 2_000_000, 6_000_000), ("1m", 500_000, 1_500_000)):  # a limit of the session's own is kept
+            spark.conf.unset(SENT_SETTING) if own is None else spark.conf.set(SENT_SETTING, own)
+            corpus_pipeline.cut_documents(docs, "")
+            sent = docs.select("text").mapInArrow(sizes, "rows long, bytes long").collect()
+            assert sum(r.rows for r in sent) == 3000
+            assert least < max(r.bytes for r in sent) < most
+    finally:
+        spark.conf.unset(SENT_SETTING) if before is None else spark.conf.set(SENT_SETTING, before)
